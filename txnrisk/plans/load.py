@@ -284,6 +284,23 @@ def reload_fleet_tables(spark: SparkSession, data_dir: str, store_root: str | No
     return reload_tables(FleetData.open(spark, data_dir), FleetStore(spark, root))
 
 
+RELOAD_FLEET_TABLES_SQL = f"""
+WITH violations AS ({CONSTRAINT_VIOLATIONS_SQL}),
+per_table AS (
+  SELECT 'vehicles' AS t, 'vehicles' AS table_name, (SELECT count(*) FROM vehicles) AS rows_read
+  UNION ALL SELECT 'merchants', 'merchants', (SELECT count(*) FROM merchants)
+  UNION ALL SELECT 'txns', 'transactions', (SELECT count(*) FROM txns)
+),
+counted AS (
+  SELECT p.table_name, p.rows_read, (SELECT count(*) FROM violations v WHERE v.table_name = p.t) AS violations
+  FROM per_table p
+)
+SELECT table_name, rows_read, violations,
+       CASE WHEN (SELECT count(*) FROM violations) = 0 THEN rows_read ELSE 0 END AS rows_written
+FROM counted
+"""
+
+
 def quarantine_rows(data: FleetData) -> DataFrame:
     """Every raw row of a key that is not loaded, once per occurrence, with
     the rules its key breaks (plus ``reference`` for payments whose vehicle or

@@ -84,3 +84,11 @@ def with_clean(body: str, *extra: str) -> str:
     """``WITH <clean tables, view>[, extra ...] <body>``."""
     ctes = ",\n".join([CLEAN_CTES.strip(), *[e.strip() for e in extra]])
     return f"WITH {ctes}\n{body.strip()}\n"
+
+
+def scores_over(view_name: str, threshold: float = 0.5) -> str:
+    """The ``model``, ``scores`` and ``scored`` fragments over another view."""
+    body = SCORE_CTES.split("pairs AS (")[0].rstrip().rstrip(",")
+    return body.replace("FROM feature_view f CROSS JOIN", f"FROM {view_name} f CROSS JOIN").replace(
+        "proba >= 0.5", f"proba >= {threshold}"
+    )

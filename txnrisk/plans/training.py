@@ -70,6 +70,32 @@ def split_fraud_rate(spark: SparkSession, data_dir: str, test_size: float = 0.25
     return split.split_rates(split.stratified_split(training_frame(spark, data_dir), test_size, seed))
 
 
+_SEATS_CTE = """
+counts AS (SELECT CAST(is_fraud AS INTEGER) AS label, count(*) AS n_c FROM feature_view GROUP BY 1),
+total AS (SELECT sum(n_c) AS n, sum(n_c) - CAST(ceil(0.25 * sum(n_c)) AS BIGINT) AS n_train FROM counts),
+shares AS (
+  SELECT c.label, c.n_c, floor(t.n_train * c.n_c / t.n) AS base,
+         t.n_train * c.n_c / t.n - floor(t.n_train * c.n_c / t.n) AS frac, t.n_train
+  FROM counts c, total t
+),
+ranked AS (
+  SELECT *, row_number() OVER (ORDER BY frac DESC, label) AS r, n_train - sum(base) OVER () AS leftover FROM shares
+),
+seats AS (SELECT label, n_c, CAST(base + CASE WHEN r <= leftover THEN 1 ELSE 0 END AS BIGINT) AS n_tr FROM ranked)
+"""
+
+SPLIT_FRAUD_RATE_SQL = with_clean(
+    """
+SELECT 'train' AS split, CAST(sum(n_tr) AS BIGINT) AS n_rows, CAST(sum(n_tr) FILTER (WHERE label = 1) AS BIGINT) AS n_fraud,
+       sum(n_tr) FILTER (WHERE label = 1) / sum(n_tr) AS fraud_rate FROM seats
+UNION ALL
+SELECT 'validation', CAST(sum(n_c - n_tr) AS BIGINT), CAST(sum(n_c - n_tr) FILTER (WHERE label = 1) AS BIGINT),
+       sum(n_c - n_tr) FILTER (WHERE label = 1) / sum(n_c - n_tr) FROM seats
+""",
+    _SEATS_CTE,
+)
+
+
 def standardize_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and population std of each numeric feature over all rows."""
     return preprocess.standardize_fit(training_frame(spark, data_dir))
