@@ -93,7 +93,6 @@ def preprocessing_stages(
         inputCols=[f"{c}_idx" for c in categorical],
         outputCols=[f"{c}_vec" for c in categorical],
         dropLast=True,
-        handleInvalid="keep",
     )
     assembler = VectorAssembler(
         inputCols=[scaled_name(c) for c in numeric] + [f"{c}_vec" for c in categorical], outputCol=features
