@@ -46,6 +46,20 @@ class FleetData:
         """The enriched view, published under its name for later jobs."""
         return view.publish(self.spark, view.enrich(self.transactions, self.merchants))
 
+    @classmethod
+    def from_store(cls, spark: SparkSession, data_dir: str, store_root: str) -> "FleetData":
+        """Use the clean tables a load wrote to ``store_root`` (the model and
+        feed still come from ``data_dir``).  Stored tables are already clean,
+        so filters of later jobs reach their Parquet scans."""
+        from txnrisk.sources.store import FleetStore
+
+        data = cls.open(spark, data_dir)
+        store = FleetStore(spark, store_root)
+        data.__dict__["vehicles"] = store.read_path("vehicles")
+        data.__dict__["merchants"] = store.read_path("merchants")
+        data.__dict__["transactions"] = store.read_path("transactions")
+        return data
+
     def labelled_scores(self, scores: DataFrame) -> DataFrame:
         """``label, proba`` pairs: the view's fraud label joined to scores on txn_id."""
         labels = self.features.select("txn_id", F.col("is_fraud").cast("int").alias("label"))

@@ -30,10 +30,15 @@ FEATURE_VIEW_SQL = with_clean("SELECT * FROM feature_view")
 
 
 def filtered_transactions(
-    spark: SparkSession, data_dir: str, category: str | None = None, channel: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    category: str | None = None,
+    channel: str | None = None,
+    store_root: str | None = None,
 ) -> DataFrame:
-    """Dashboard rows matching optional category and channel filters."""
-    data = FleetData.open(spark, data_dir)
+    """Dashboard rows matching optional category and channel filters; read
+    from a loaded store when ``store_root`` is given."""
+    data = FleetData.from_store(spark, data_dir, store_root) if store_root else FleetData.open(spark, data_dir)
     return dashboard_columns(monitor.apply_filters(data.features, category, channel))
 
 

@@ -55,6 +55,11 @@ class FleetStore:
         self.spark.catalog.refreshTable(self.name(table))
         return self.spark.table(self.name(table))
 
+    def read_path(self, table: str) -> DataFrame:
+        """A stored table read straight from its folder with its declared
+        schema (no catalog needed)."""
+        return self.spark.read.schema(STORED[table]).parquet(self.path(table))
+
     def overwrite(self, table: str, df: DataFrame) -> None:
         """Replace a stored table's contents (columns matched by name)."""
         conform(df, STORED[table]).write.insertInto(self.name(table), overwrite=True)
