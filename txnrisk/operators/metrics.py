@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnrisk import session
 from txnrisk.operators import ranking
 
 CONFUSION = ["tp", "fp", "fn", "tn"]
@@ -34,7 +35,14 @@ def score_counts(pairs: DataFrame, label: str = "label", proba: str = "proba") -
 
 def cumulative(counts: DataFrame) -> DataFrame:
     """Add ``cum_pos, cum_neg``: totals over scores at or above each score,
-    plus ``P`` and ``N`` (all positives and negatives) on every row."""
+    plus ``P`` and ``N`` (all positives and negatives) on every row.
+
+    The per-score table is checkpointed into the shared folder first: its
+    size, its quantiles and the running totals all read it, so the scoring
+    upstream runs once.
+    """
+    session.ensure_checkpoint_dir(counts.sparkSession)
+    counts = counts.checkpoint(eager=True)
     n_scores = counts.count()
     bucketed = ranking.range_buckets(counts, "proba", ranking.bucket_count(n_scores), descending=True)
     running = ranking.running_totals(bucketed, [F.col("proba").desc()], ["pos", "neg"])
@@ -157,31 +165,47 @@ def report_averages(pairs: DataFrame, threshold: float = 0.5, label: str = "labe
 
 
 def evaluate(pairs: DataFrame, threshold: float = 0.5, label: str = "label", proba: str = "proba") -> DataFrame:
-    """Every evaluation figure of one scored set in one row."""
-    conf = confusion(pairs, threshold, label, proba)
-    avgs = _averages_from(conf)
-    pivot = avgs.agg(
-        F.max(F.when(F.col("row_name") == "accuracy", F.col("f1"))).alias("accuracy"),
-        F.max(F.when(F.col("row_name") == "macro avg", F.col("f1"))).alias("macro_f1"),
-        F.max(F.when(F.col("row_name") == "weighted avg", F.col("f1"))).alias("weighted_f1"),
+    """Every evaluation figure of one scored set in one row, from a single
+    aggregate over the per-score table (confusion counts included)."""
+    cum = cumulative(score_counts(pairs, label, proba))
+    flagged = F.col("proba") >= F.lit(float(threshold))
+    above = F.col("cum_pos") - F.col("pos")
+    precision_k = F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg")).cast("double")
+    one = cum.agg(
+        F.sum(F.col("neg").cast("double") * (above.cast("double") + F.col("pos") / F.lit(2.0))).alias("_a"),
+        F.sum(F.when(F.col("P") > 0, F.col("pos") / F.col("P").cast("double") * precision_k).otherwise(0.0)).alias("_ap"),
+        F.max("P").alias("P"),
+        F.max("N").alias("N"),
+        F.sum(F.when(flagged, F.col("pos")).otherwise(0)).alias("tp"),
+        F.sum(F.when(flagged, F.col("neg")).otherwise(0)).alias("fp"),
+    )
+    conf = one.select(
+        "_a",
+        "_ap",
+        "P",
+        "N",
+        F.coalesce("tp", F.lit(0)).alias("tp"),
+        F.coalesce("fp", F.lit(0)).alias("fp"),
+        (F.coalesce("P", F.lit(0)) - F.coalesce("tp", F.lit(0))).alias("fn"),
+        (F.coalesce("N", F.lit(0)) - F.coalesce("fp", F.lit(0))).alias("tn"),
     )
-    auc = roc_auc(pairs, label, proba)
-    ap = average_precision(pairs, label, proba)
-    one = F.lit(0)
-    parts = [d.withColumn("_k", one) for d in (conf, pivot, auc, ap)]
-    joined = parts[0]
-    for p in parts[1:]:
-        joined = joined.join(p, "_k")
     tp, fp, fn, tn = (F.col(c) for c in CONFUSION)
-    return joined.select(
-        (tp + fp + fn + tn).cast("bigint").alias("n_rows"),
+    total = tp + fp + fn + tn
+    p1, r1 = _safe_div(tp, tp + fp), _safe_div(tp, tp + fn)
+    p0, r0 = _safe_div(tn, tn + fn), _safe_div(tn, tn + fp)
+    f1_1 = _safe_div(F.lit(2.0) * p1 * r1, p1 + r1)
+    f1_0 = _safe_div(F.lit(2.0) * p0 * r0, p0 + r0)
+    return conf.select(
+        total.cast("bigint").alias("n_rows"),
         (tp + fn).cast("bigint").alias("n_pos"),
-        "roc_auc",
-        "pr_auc",
+        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_a") / (F.col("P").cast("double") * F.col("N"))).alias(
+            "roc_auc"
+        ),
+        F.coalesce(F.col("_ap"), F.lit(0.0)).alias("pr_auc"),
         *[F.col(c).cast("bigint").alias(c) for c in CONFUSION],
-        "accuracy",
-        "macro_f1",
-        "weighted_f1",
+        _safe_div(tp + tn, total).alias("accuracy"),
+        ((f1_0 + f1_1) / F.lit(2.0)).alias("macro_f1"),
+        _safe_div(f1_0 * (tn + fp) + f1_1 * (tp + fn), total).alias("weighted_f1"),
     )
 
 

@@ -169,15 +169,47 @@ def check_width(raw) -> DataFrame:
     return _union(frames)
 
 
+def _row_rules(table: str, as_of: dt.date) -> list[tuple[str, str, Column]]:
+    """``(rule, column, failing condition)`` of every rule a single row can break."""
+    key, cols = REQUIRED[table]
+    rules = [("not_null", c, _missing(c, kind)) for c, kind in cols]
+    rules.append(("width", key, F.length(key) > schema.KEY_WIDTHS[key]))
+    if table == "vehicles":
+        rules.append(("range", "year", F.col("year").isNotNull() & ~F.col("year").between(schema.MIN_MODEL_YEAR, max_year(as_of))))
+    if table == "txns":
+        rules.append(("range", "amount", F.col("amount").isNotNull() & (F.col("amount") <= F.lit(0))))
+        rules.append(("domain", "channel", F.col("channel").isNotNull() & ~F.col("channel").isin(*schema.CHANNELS)))
+    if table == "merchants":
+        rules.append(("domain", "category", F.col("category").isNotNull() & ~F.col("category").isin(*schema.CATEGORIES)))
+    return rules
+
+
+def row_violations(raw, as_of: dt.date = schema.DEFAULT_AS_OF) -> DataFrame:
+    """All row-level violations, reading each table once: every rule is
+    tested in one projection and only the failing ``(rule, column)`` pairs
+    are exploded."""
+    frames = []
+    for table, df in _tables(raw).items():
+        key = REQUIRED[table][0]
+        failing = F.filter(
+            F.array(*[F.when(cond, F.struct(F.lit(r).alias("rule"), F.lit(c).alias("column_name"))) for r, c, cond in _row_rules(table, as_of)]),
+            lambda x: x.isNotNull(),
+        )
+        frames.append(
+            df.select(F.col(key).alias("row_key"), F.explode(failing).alias("v")).select(
+                F.lit(table).alias("table_name"), "row_key", "v.rule", "v.column_name"
+            )
+        )
+    return _union(frames)
+
+
 def constraint_violations(raw, as_of: dt.date = schema.DEFAULT_AS_OF) -> DataFrame:
     """Every violation of the three stored tables; empty exactly when a full
-    reload may write."""
+    reload may write.  Row-level rules read each table once; key uniqueness
+    is one aggregate per table and references are two anti joins."""
     parts = [
-        check_not_null(raw),
+        row_violations(raw, as_of),
         check_primary_key(raw).select(*VIOLATION_COLUMNS),
         check_foreign_key(raw),
-        check_range(raw, as_of),
-        check_domain(raw).select(*VIOLATION_COLUMNS),
-        check_width(raw),
     ]
     return _union(parts).distinct()
