@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from txnrisk.operators import metrics, preprocess, split
-from txnrisk.operators.models import BalancedLogisticRegression, GradientDescentLogisticRegression
+from txnrisk.operators.models import (
+    BalancedLogisticRegression,
+    GradientDescentLogisticRegression,
+    MLlibBalancedLogisticRegression,
+    coefficients,
+)
 from txnrisk.plans import training
 
 PROBA = [0.9, 0.8, 0.8, 0.6, 0.5, 0.4, 0.4, 0.1]
@@ -137,6 +142,9 @@ def test_split_counts_are_exact_and_independent_of_partitioning(spark):
     assert got == seats
     assert a.count() == frame.count()
     assert a.select("txn_id", "split").exceptAll(b.select("txn_id", "split")).count() == 0
+    planned = {r["split"]: (r["n_rows"], r["n_fraud"]) for r in split.planned_rates(frame, 0.25).collect()}
+    actual = {r["split"]: (r["n_rows"], r["n_fraud"]) for r in split.split_rates(a).collect()}
+    assert planned == actual
     other_seed = split.stratified_split(frame, 0.25, 7)
     assert a.select("txn_id", "split").exceptAll(other_seed.select("txn_id", "split")).count() > 0
 
@@ -189,9 +197,12 @@ def test_balanced_model_reaches_the_optimum(spark):
     s = np.where(y == 1, n / (2 * n1), n / (2 * (n - n1)))
     expected = _newton(X, y, s)
     df = spark.createDataFrame([(x.tolist(), int(t)) for x, t in zip(X, y)], "features array<double>, label int")
-    model = BalancedLogisticRegression().fit(df.withColumn("features", array_to_vector("features")))
-    got = list(model.coefficients.toArray()) + [model.intercept]
-    assert got == pytest.approx(expected.tolist(), abs=1e-4)
+    model = BalancedLogisticRegression().fit(df)
+    b, w = coefficients(model)
+    assert w + [b] == pytest.approx(expected.tolist(), abs=1e-9)
+    mllib = MLlibBalancedLogisticRegression().fit(df.withColumn("features", array_to_vector("features")))
+    b2, w2 = coefficients(mllib)
+    assert w2 + [b2] == pytest.approx(expected.tolist(), abs=1e-4)
 
 
 def test_saved_pipeline_gives_the_same_scores(spark):

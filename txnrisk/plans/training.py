@@ -19,7 +19,7 @@ import argparse
 import logging
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,8 +66,9 @@ def stratified_split(spark: SparkSession, data_dir: str, test_size: float = 0.25
 
 
 def split_fraud_rate(spark: SparkSession, data_dir: str, test_size: float = 0.25, seed: int = 123) -> DataFrame:
-    """Rows and fraud rate of the training and validation sets."""
-    return split.split_rates(split.stratified_split(training_frame(spark, data_dir), test_size, seed))
+    """Rows and fraud rate of the training and validation sets.  They follow
+    from the class counts and the seat rule alone, for any ``seed``."""
+    return split.planned_rates(training_frame(spark, data_dir), test_size)
 
 
 _SEATS_CTE = """
@@ -174,7 +175,7 @@ def _checkpointed(df: DataFrame) -> DataFrame:
 def logreg_balanced(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of the balanced model fitted on all assembled rows."""
     features, levels = assembled(_checkpointed(training_frame(spark, data_dir)))
-    model = BalancedLogisticRegression().fit(features.withColumn("features", array_to_vector("features")))
+    model = BalancedLogisticRegression().fit(features)
     b, w = coefficients(model)
     rows = [("intercept", None, b)] + [(t, lv, wi) for (t, lv), wi in zip(_term_rows(levels), w)]
     return spark.createDataFrame(rows, "term string, level string, weight double")
@@ -270,7 +271,7 @@ def train_model(
         "figures": figures,
     }
     stage = fitted.stages[-1]
-    if isinstance(stage, GradientDescentLogisticModel):
+    if model == "logreg_scratch":
         result["n_epochs"] = stage.getOrDefault(stage.nEpochs)
     return result, fitted
 
