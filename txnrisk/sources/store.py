@@ -40,32 +40,55 @@ class FleetStore:
         return f"{self.namespace}.{table}"
 
     def create_tables(self) -> None:
-        """Create the namespace and the three typed tables if absent."""
+        """Create the namespace and the three typed tables if absent, and
+        point the catalog entries at this store's folders.  The tables are
+        external (they have a location), so re-pointing an entry never
+        deletes data."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace} LOCATION '{self.root}'")
         for table, struct in STORED.items():
+            if self.spark.catalog.tableExists(self.name(table)) and self._location(table) != self._qualified(table):
+                self.spark.sql(f"DROP TABLE {self.name(table)}")
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({_ddl(struct)}) USING parquet "
                 f"LOCATION '{self.path(table)}'"
             )
 
+    def _location(self, table: str) -> str:
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}").collect()
+        return next((r["data_type"] for r in rows if r["col_name"] == "Location"), "")
+
+    def _qualified(self, table: str) -> str:
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self.path(table))
+        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return str(fs.makeQualified(p).toUri())
+
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(self.name(table))
+        return _has_data(self.spark, self.path(table))
 
     def read(self, table: str) -> DataFrame:
-        self.spark.catalog.refreshTable(self.name(table))
-        return self.spark.table(self.name(table))
+        """A stored table of this store, read from its folder."""
+        return self.read_path(table)
 
     def read_path(self, table: str) -> DataFrame:
         """A stored table read straight from its folder with its declared
-        schema (no catalog needed)."""
+        schema (an empty table when nothing was written yet)."""
+        if not _has_data(self.spark, self.path(table)):
+            return self.spark.createDataFrame([], STORED[table])
         return self.spark.read.schema(STORED[table]).parquet(self.path(table))
 
     def overwrite(self, table: str, df: DataFrame) -> None:
         """Replace a stored table's contents (columns matched by name)."""
-        conform(df, STORED[table]).write.insertInto(self.name(table), overwrite=True)
+        conform(df, STORED[table]).write.mode("overwrite").parquet(self.path(table))
+        self._refresh(table)
 
     def append(self, table: str, df: DataFrame) -> None:
-        conform(df, STORED[table]).write.insertInto(self.name(table), overwrite=False)
+        conform(df, STORED[table]).write.mode("append").parquet(self.path(table))
+        self._refresh(table)
+
+    def _refresh(self, table: str) -> None:
+        if self.spark.catalog.tableExists(self.name(table)):
+            self.spark.catalog.refreshTable(self.name(table))
 
     def write_side_table(self, table: str, df: DataFrame, mode: str = "overwrite") -> str:
         """Write a table outside the typed three (quarantine, logs) as Parquet."""
