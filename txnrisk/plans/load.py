@@ -218,6 +218,32 @@ def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _preview_sql(table: str, name: str, key: str, cols: list[tuple[str, str]]) -> str:
+    text = " || '|' || ".join(f"coalesce(CAST({c} AS VARCHAR), '')" for c, _ in cols)
+    types = "\n  UNION ALL ".join(f"SELECT '{name}', 0, '{c}', '{t}'" for c, t in cols)
+    return f"""
+  SELECT '{name}' AS table_name, CAST(row_number() OVER (ORDER BY {key}) AS INTEGER) AS position, {key} AS row_key,
+         {text} AS row_text
+  FROM (SELECT * FROM {table} ORDER BY {key} LIMIT 3)
+  UNION ALL {types}"""
+
+
+TABLE_PREVIEW_SQL = with_clean(
+    "\nUNION ALL\n".join(
+        [
+            _preview_sql("clean_vehicles", "vehicles", "vehicle_id",
+                         [("vehicle_id", "string"), ("make", "string"), ("model", "string"), ("model_year", "int")]),
+            _preview_sql("clean_merchants", "merchants", "merchant_id",
+                         [("merchant_id", "string"), ("merchant_name", "string"), ("category", "string"),
+                          ("latitude", "double"), ("longitude", "double")]),
+            _preview_sql("clean_transactions", "transactions", "txn_id",
+                         [("txn_id", "string"), ("vehicle_id", "string"), ("merchant_id", "string"),
+                          ("txn_ts", "timestamp_ntz"), ("amount", "decimal(10,2)"), ("latitude", "double"),
+                          ("longitude", "double"), ("channel", "string"), ("is_fraud", "boolean")]),
+        ]
+    )
+)
+
 # ---------------------------------------------------------------- reload jobs
 
 QUARANTINE = T.StructType(
