@@ -9,8 +9,8 @@ Parquet files (oldest first).  Each micro-batch runs, inside
 2. scoring of the batch's new payments with the saved model, loaded once
    when the stream starts;
 3. alerts for the payments the model flags;
-4. per-date partial totals of the batch, and the running daily table
-   re-published from those partials.
+4. the running daily totals: the previous batch's totals plus this
+   batch's per-date sums, written as this batch's version of the table.
 
 Every output of a micro-batch is a partition keyed by its batch id and
 written with dynamic partition overwrite.  Structured Streaming replays an
@@ -113,22 +113,33 @@ class FeedStreamService:
             F.sum("amount").alias("amount_spent"),
             F.sum("pred").alias("n_flagged"),
         )
-        self._write("daily_parts", partial.select("*", tag))
-        self.publish_daily()
+        self.publish_daily(partial, batch_id)
         log.info("feed micro-batch %s done", batch_id)
 
-    def publish_daily(self) -> None:
-        """Re-publish the running daily totals from all batch partials (one
-        row per date and batch, so this stays small)."""
-        if not _exists(self.spark, self.store.path("daily_parts")):
-            return
-        parts = self.spark.read.parquet(self.store.path("daily_parts"))
-        totals = parts.groupBy("txn_date").agg(
+    def publish_daily(self, partial: DataFrame, batch_id: int) -> None:
+        """Write this batch's version of the running daily totals: the latest
+        earlier version plus the batch's per-date sums.  Each version has one
+        row per date, so a batch reads and writes a small table; a replayed
+        batch recomputes the same version from the same predecessor."""
+        previous = self._totals_before(batch_id)
+        merged = (previous.unionByName(partial.select(*OUTPUTS["daily_spend"].fieldNames())) if previous is not None
+                  else partial)
+        totals = merged.groupBy("txn_date").agg(
             F.sum("n_rows").cast("bigint").alias("n_rows"),
             F.sum("amount_spent").cast(schema.MONEY_SUM).alias("amount_spent"),
             F.sum("n_flagged").cast("bigint").alias("n_flagged"),
         )
-        totals.write.mode("overwrite").parquet(self.store.path("daily_spend"))
+        self._write("daily_spend", totals.select("*", F.lit(batch_id).cast("long").alias("batch_id")))
+
+    def _totals_before(self, batch_id: int) -> DataFrame | None:
+        path = self.store.path("daily_spend")
+        if not _exists(self.spark, path):
+            return None
+        versions = self.spark.read.schema(DAILY_VERSIONS).parquet(path)
+        last = versions.where(F.col("batch_id") < F.lit(batch_id)).agg(F.max("batch_id").alias("m")).first()["m"]
+        if last is None:
+            return None
+        return versions.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
 
     def _write(self, table: str, df: DataFrame) -> None:
         (
@@ -170,7 +181,13 @@ class FeedStreamService:
         return self._read("alerts")
 
     def daily_spend(self) -> DataFrame:
-        return self._read("daily_spend")
+        """The latest published version of the running daily totals."""
+        path = self.store.path("daily_spend")
+        if not _exists(self.spark, path):
+            return self.spark.createDataFrame([], OUTPUTS["daily_spend"])
+        versions = self.spark.read.schema(DAILY_VERSIONS).parquet(path)
+        last = versions.agg(F.max("batch_id").alias("m")).first()["m"]
+        return versions.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
 
     def _read(self, table: str) -> DataFrame:
         path = self.store.path(table)
@@ -179,6 +196,9 @@ class FeedStreamService:
         return self.spark.read.schema(OUTPUTS[table]).parquet(path).select(*OUTPUTS[table].fieldNames())
 
 
+DAILY_VERSIONS = T.StructType(OUTPUTS["daily_spend"].fields + [T.StructField("batch_id", T.LongType())])
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
