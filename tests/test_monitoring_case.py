@@ -109,3 +109,18 @@ def test_vehicle_summary(spark, folder):
     assert rows["V0002"]["n_merchants"] == 2
     assert rows["V0002"]["total_amount"] == D("171.01")
     assert rows["V0001"]["make"] == "Kia"
+
+
+def test_parameterised_sql_matches_the_dataframe_filters(spark, folder):
+    odd = "Fuel' OR '1'='1"
+    for cat, chan in (("Fuel", None), (None, "web"), ("(all)", ""), (odd, None), ("Food", None)):
+        a = monitoring.filtered_by_parameters(spark, folder, cat, chan)
+        b = monitoring.filtered_transactions(spark, folder, cat, chan)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_database_reads_need_a_url(spark):
+    from txnrisk.sources.queries import read_database_table
+
+    with pytest.raises(ValueError):
+        read_database_table(spark, None, "transactions", "id", 0, 10, 2)

@@ -86,19 +86,23 @@ def valid_payment(df: DataFrame) -> Column:
 def clean_transactions(
     raw_txns: DataFrame,
     vehicles: DataFrame,
-    merchants: DataFrame,
+    merchants: DataFrame | None,
 ) -> DataFrame:
     """Payments passing every rule, with references into the *clean* registries.
 
-    ``vehicles`` and ``merchants`` are the clean registry tables.  The two
-    semi joins are left to Catalyst: small registries are broadcast under
+    ``vehicles`` and ``merchants`` are the clean registry tables.  The semi
+    joins are left to Catalyst: small registries are broadcast under
     ``autoBroadcastJoinThreshold``, large ones shuffle, and adaptive
-    execution splits the partition of a very frequent vehicle.
+    execution splits the partition of a very frequent vehicle.  With
+    ``merchants=None`` the merchant reference is left to a later inner join
+    with the clean merchants (as the enriched view does), which drops the
+    same rows.
     """
     t = single_version(raw_txns, "txn_id")
     t = t.where(valid_payment(t))
     t = t.join(vehicles.select("vehicle_id"), "vehicle_id", "left_semi")
-    t = t.join(merchants.select("merchant_id"), "merchant_id", "left_semi")
+    if merchants is not None:
+        t = t.join(merchants.select("merchant_id"), "merchant_id", "left_semi")
     return t.select(
         *[c for c in (f.name for f in schema.TRANSACTIONS.fields) if c != "is_fraud"],
         F.coalesce(F.col("is_fraud"), F.lit(False)).alias("is_fraud"),

@@ -43,8 +43,14 @@ class FleetData:
 
     @cached_property
     def features(self) -> DataFrame:
-        """The enriched view, published under its name for later jobs."""
-        return view.publish(self.spark, view.enrich(self.transactions, self.merchants))
+        """The enriched view, published under its name for later jobs.  Its
+        inner join with the clean merchants already enforces the merchant
+        reference, so the payments are not semi-joined with them first."""
+        if "transactions" in self.__dict__:
+            payments = self.transactions
+        else:
+            payments = clean.clean_transactions(self.raw.txns, self.vehicles, None)
+        return view.publish(self.spark, view.enrich(payments, self.merchants))
 
     @classmethod
     def from_store(cls, spark: SparkSession, data_dir: str, store_root: str) -> "FleetData":

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnrisk import schema
 from txnrisk.operators import monitor, scoring
 from txnrisk.operators.view import dashboard_columns
 from txnrisk.plans.context import FleetData
@@ -42,6 +43,31 @@ def filtered_transactions(
     return dashboard_columns(monitor.apply_filters(data.features, category, channel))
 
 
+# The dashboard query over the published view, with filters bound as values.
+FILTERED_BY_PARAMETERS = """
+SELECT txn_id, txn_ts, vehicle_id, merchant_id, merchant_name, category, channel, amount,
+       t_lat, t_lon, m_lat, m_lon, hour, dow, log_amount, geo_delta
+FROM txn_feature_view
+WHERE (:category IS NULL OR category = :category) AND (:channel IS NULL OR channel = :channel)
+"""
+
+
+def filtered_by_parameters(
+    spark: SparkSession, data_dir: str, category: str | None = None, channel: str | None = None
+) -> DataFrame:
+    """The same rows as :func:`filtered_transactions`, as parameterised SQL over
+    the published view."""
+    from txnrisk.operators.monitor import active_filter
+    from txnrisk.sources.queries import param_query
+
+    FleetData.open(spark, data_dir).features.createOrReplaceTempView(schema.FEATURE_VIEW_NAME)
+    params = {
+        "category": category if active_filter(category) else None,
+        "channel": channel if active_filter(channel) else None,
+    }
+    return param_query(spark, FILTERED_BY_PARAMETERS, params)
+
+
 FILTERED_TRANSACTIONS_SQL = with_clean(
     "SELECT * EXCLUDE (is_fraud) FROM feature_view"
 )
