@@ -9,6 +9,7 @@ written tables and checkpoints survive the loss of any executor.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,12 +39,20 @@ def build_session(app_name: str = "txnrisk", master: str | None = None) -> Spark
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder, read from ``spark.checkpoint.dir``."""
+    """The cluster's shared folder, read from ``spark.checkpoint.dir``.
+
+    On a cluster the setting is required.  A local session (one machine, so
+    any local folder is shared) without it gets a fresh scratch folder,
+    which is then recorded in the session.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by all executors")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by all executors")
+        root = tempfile.mkdtemp(prefix="txnrisk-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root
 
 
