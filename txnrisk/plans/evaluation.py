@@ -10,6 +10,7 @@ payment; the operators in :mod:`txnrisk.operators.metrics` accept any other
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txnrisk.operators import metrics, scoring
 from txnrisk.plans.context import FleetData
@@ -17,10 +18,13 @@ from txnrisk.plans.oracle import SCORE_CTES, with_clean
 
 
 def scored_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``txn_id, label, proba``: stored label and saved-model score."""
+    """``txn_id, label, proba``: stored label and saved-model score of each
+    enriched payment, in one projection of the view (no self join)."""
     data = FleetData.open(spark, data_dir)
     model = scoring.load_model(data.raw.score_model)
-    return data.labelled_scores(scoring.score(data.features, model))
+    return data.features.select(
+        "txn_id", F.col("is_fraud").cast("int").alias("label"), model.proba().alias("proba")
+    )
 
 
 _COUNTS_CTE = """
