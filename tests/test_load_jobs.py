@@ -53,6 +53,7 @@ def _txn(**fields):
     return tuple(base.values())
 
 
+# Deliberately broken rows made up for the test, each breaking one rule.
 BAD_ROWS = {
     "empty make": dict(vehicles=lambda v: v[:1] + [("V0002", "", "Truck", 2011)]),
     "nan latitude": dict(merchants=lambda m: m[:2] + [("M0003", "Unused Deli", "Food", float("nan"), -121.9)]),
