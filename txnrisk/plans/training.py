@@ -146,6 +146,33 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return assembled(training_frame(spark, data_dir))[0]
 
 
+ASSEMBLE_FEATURES_SQL = with_clean(
+    """
+SELECT f.txn_id, CAST(f.is_fraud AS INTEGER) AS label,
+  list_concat(
+    [CASE WHEN s.s_la = 0 THEN 0.0 ELSE (f.log_amount - s.m_la) / s.s_la END,
+     CASE WHEN s.s_h = 0 THEN 0.0 ELSE (f.hour - s.m_h) / s.s_h END,
+     CASE WHEN s.s_d = 0 THEN 0.0 ELSE (f.dow - s.m_d) / s.s_d END,
+     CASE WHEN s.s_g = 0 THEN 0.0 ELSE (f.geo_delta - s.m_g) / s.s_g END],
+    list_transform(lv.channels, lambda l: CASE WHEN f.channel = l THEN 1.0 ELSE 0.0 END),
+    list_transform(lv.categories, lambda l: CASE WHEN f.category = l THEN 1.0 ELSE 0.0 END)
+  ) AS features
+FROM feature_view f, stats s, levels lv
+""",
+    """
+stats AS (
+  SELECT avg(log_amount) AS m_la, stddev_pop(log_amount) AS s_la, avg(hour) AS m_h, stddev_pop(hour) AS s_h,
+         avg(dow) AS m_d, stddev_pop(dow) AS s_d, avg(geo_delta) AS m_g, stddev_pop(geo_delta) AS s_g
+  FROM feature_view
+),
+levels AS (
+  SELECT list_sort(list(DISTINCT channel)) AS channels, list_sort(list(DISTINCT category)) AS categories
+  FROM feature_view
+)
+""",
+)
+
+
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balanced weight per label."""
     return preprocess.class_weights(training_frame(spark, data_dir))
