@@ -192,12 +192,23 @@ def drop_repeated_strings(docs: DataFrame, length: int = LENGTH, as_text: bool =
                 yield pa.RecordBatch.from_pydict(out, pa.schema([("part", pa.int32()), *((x, pa.int64()) for x in ("gram", "doc", "key", "window")), ("bytes", pa.binary())]))
 
     def sort(table: pa.Table) -> pa.Table:
-        rows = sorted(table.select(["gram", "doc", "key", "window", "bytes"]).to_pylist(), key=lambda x: (x["gram"], x["doc"]))
-        out, run, size = [], [], 0
+        """The repeated windows of the fetched pieces.  Of equal pieces only
+        the first document's is sorted; the others repeat it as a whole."""
+        rows = sorted(table.select(["gram", "bytes", "doc", "key", "window"]).to_pylist(), key=lambda x: (x["gram"], x["bytes"], x["doc"]))
+        out, run, group, size = [], [], [], 0
         for i, row in enumerate(rows):
-            run.append(row)
-            size += len(row["bytes"])
-            if i + 1 == len(rows) or size >= SORT_BYTES and rows[i + 1]["gram"] != row["gram"]:
+            after = rows[i + 1] if i + 1 < len(rows) else {"gram": None}
+            if group and group[-1]["bytes"] == row["bytes"]:
+                if row["doc"] > group[-1]["doc"]:
+                    out += [(row["doc"], row["key"], row["window"] + w) for w in range(len(row["bytes"]) - length + 1)]
+            else:
+                group.append(row)
+            if after["gram"] != row["gram"]:
+                if len(group) > 1 and max(len(x["bytes"]) for x in group) > length:
+                    run += group
+                    size += sum(len(x["bytes"]) for x in group)
+                group = []
+            if run and (i + 1 == len(rows) or size >= SORT_BYTES and not group):
                 for p, w in earlier_windows([(x["doc"], x["bytes"]) for x in run], length):
                     out.append((run[p]["doc"], run[p]["key"], run[p]["window"] + w))
                 run, size = [], 0
