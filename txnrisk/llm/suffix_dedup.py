@@ -36,12 +36,13 @@ GAP = 0xFF  # occurs in no UTF-8 text
 def pieces(texts: list[bytes], length: int = LENGTH) -> dict[str, np.ndarray]:
     """The pieces of some texts: ``owner`` (text), ``start`` (first window's
     byte within the text), ``windows`` (their number), ``gram`` (hash of the
-    shared k-gram) and ``key`` (hash of the whole piece)."""
+    shared k-gram), ``anchor`` (where it stands in the piece) and ``key`` (hash
+    of the whole piece)."""
     k = min(KGRAM, length)
     slices = [(i, at, x[at : at + SLICE + length - 1]) for i, x in enumerate(texts) for at in range(0, len(x) - length + 1, SLICE)]
     if not slices:
         none = np.empty(0, np.int64)
-        return {"owner": none, "start": none, "windows": none, "gram": none.view(np.uint64), "key": none.view(np.uint64)}
+        return {"owner": none, "start": none, "windows": none, "anchor": none, "gram": none.view(np.uint64), "key": none.view(np.uint64)}
     data = np.frombuffer(b"".join(x for _, _, x in slices), np.uint8)
     sizes = np.array([len(x) for _, _, x in slices])
     edges = np.concatenate([[0], np.cumsum(sizes)])
@@ -67,6 +68,7 @@ def pieces(texts: list[bytes], length: int = LENGTH) -> dict[str, np.ndarray]:
         "owner": texts_of[own],
         "start": start - edges[own] + offsets[own],
         "windows": stop - start + 1,
+        "anchor": anchor[start] - start,
         "gram": grams[anchor[start]],
         "key": hashes(start, stop + length),
     }
@@ -80,6 +82,44 @@ def first_rows(*columns: np.ndarray) -> np.ndarray:
     return new
 
 
+def _common(a: bytes, b: bytes) -> int:
+    """Length of the common prefix."""
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        if a[:middle] == b[:middle]:
+            low = middle
+        else:
+            high = middle - 1
+    return low
+
+
+def _reach(sides: list[bytes]) -> list[int]:
+    """How far each string agrees with any other: with a neighbour in order."""
+    order = sorted(range(len(sides)), key=sides.__getitem__)
+    reach = [0] * len(sides)
+    for i, j in zip(order, order[1:]):
+        n = _common(sides[i], sides[j])
+        reach[i], reach[j] = max(reach[i], n), max(reach[j], n)
+    return reach
+
+
+def comparable_parts(group: list[dict], length: int) -> list[dict]:
+    """Cut different pieces around one k-gram down to what may be common.
+
+    Every window holds the k-gram, so it ends where the text before or after
+    the k-gram agrees with no other piece.  Pieces left with less than a window
+    go."""
+    after = _reach([x["bytes"][x["anchor"] :] for x in group])
+    before = _reach([x["bytes"][: x["anchor"]][::-1] for x in group])
+    out = []
+    for row, left, right in zip(group, before, after):
+        if left + right >= length:
+            at = row["anchor"] - left
+            out.append(row | {"bytes": row["bytes"][at : row["anchor"] + right], "window": row["window"] + at})
+    return out
+
+
 def earlier_windows(found: list[tuple[int, bytes]], length: int) -> Iterator[tuple[int, int]]:
     """(piece, window) of every window that also stands in a piece of a
     document with a smaller id.  ``found`` has each piece's document and bytes."""
@@ -174,7 +214,7 @@ def drop_repeated_strings(docs: DataFrame, length: int = LENGTH, as_text: bool =
             for at, held in batches_of_text(batch["text"]):
                 found = pieces(held, length)
                 bounds = np.searchsorted(found["owner"], np.arange(len(held) + 1))
-                out: dict[str, list] = {"part": [], "gram": [], "doc": [], "key": [], "window": [], "bytes": []}
+                out: dict[str, list] = {"part": [], "gram": [], "doc": [], "key": [], "window": [], "anchor": [], "bytes": []}
                 for i, text in enumerate(held):
                     keys = np.array(wanted[at + i].values.to_numpy()).view(np.uint64)
                     a, b = bounds[i], bounds[i + 1]
@@ -187,14 +227,14 @@ def drop_repeated_strings(docs: DataFrame, length: int = LENGTH, as_text: bool =
                         for w, n in steps:
                             piece = text[start + w : start + w + n + length - 1]
                             place = gram if how == 1 else hash_of(piece)
-                            for name, x in zip(out, (place % places, place & (1 << 62) - 1, docs[at + i], key, w, piece)):
+                            for name, x in zip(out, (place % places, place & (1 << 62) - 1, docs[at + i], key, w, int(found["anchor"][p]) - w, piece)):
                                 out[name].append(x)
-                yield pa.RecordBatch.from_pydict(out, pa.schema([("part", pa.int32()), *((x, pa.int64()) for x in ("gram", "doc", "key", "window")), ("bytes", pa.binary())]))
+                yield pa.RecordBatch.from_pydict(out, pa.schema([("part", pa.int32()), *((x, pa.int64()) for x in ("gram", "doc", "key", "window", "anchor")), ("bytes", pa.binary())]))
 
     def sort(table: pa.Table) -> pa.Table:
         """The repeated windows of the fetched pieces.  Of equal pieces only
         the first document's is sorted; the others repeat it as a whole."""
-        rows = sorted(table.select(["gram", "bytes", "doc", "key", "window"]).to_pylist(), key=lambda x: (x["gram"], x["bytes"], x["doc"]))
+        rows = sorted(table.select(["gram", "bytes", "doc", "key", "window", "anchor"]).to_pylist(), key=lambda x: (x["gram"], x["bytes"], x["doc"]))
         out, run, group, size = [], [], [], 0
         for i, row in enumerate(rows):
             after = rows[i + 1] if i + 1 < len(rows) else {"gram": None}
@@ -204,7 +244,8 @@ def drop_repeated_strings(docs: DataFrame, length: int = LENGTH, as_text: bool =
             else:
                 group.append(row)
             if after["gram"] != row["gram"]:
-                if len(group) > 1 and max(len(x["bytes"]) for x in group) > length:
+                if len(group) > 1:
+                    group = comparable_parts(group, length)
                     run += group
                     size += sum(len(x["bytes"]) for x in group)
                 group = []
@@ -217,7 +258,7 @@ def drop_repeated_strings(docs: DataFrame, length: int = LENGTH, as_text: bool =
 
     open_pieces = gather(met.where("kind > 0"), "key", "kind")
     fetched = texts.join(open_pieces, "doc").select("doc", "text", "key", "kind").mapInArrow(
-        fetch, "part int, gram long, doc long, key long, window long, bytes binary"
+        fetch, "part int, gram long, doc long, key long, window long, anchor long, bytes binary"
     )
     edges = fetched.groupBy("part").applyInArrow(sort, "doc long, key long, window int")
     whole = met.where("kind = 0").select("doc", "key", F.lit(-1).alias("window"))
