@@ -8,7 +8,9 @@ one such sum rules out a whole subtree; only pairs that pass are verified.
 A tree serves one page of documents, and no link may cross pages.  Two linked
 sets of known sizes differ in at most d n-grams.  Split into more than d parts
 by hash, they have equal parts, so documents that share a part (and documents
-connected through such) belong to one page.
+connected through such) belong to one page.  Two linked sets have several equal
+parts, so a document with fewer common parts (a phrase that many texts have, or
+no n-gram at all) than that can do without these: a rarer one remains.
 """
 
 from __future__ import annotations
@@ -29,6 +31,9 @@ from txnrisk.llm.tables import read_table, saved
 
 GROUPS = 64
 FANOUT = 32
+TAG_BITS = np.uint64(1023)
+# A part that more documents have than this says little by itself.
+CROWD = 4
 # Pages above this many documents are joined block against block.
 BLOCK = 2000
 
@@ -53,38 +58,37 @@ def _class_start(c: int, percent: int) -> int:
     return math.ceil((100 / percent) ** (2 * c) - 1e-9)
 
 
-def part_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of which two linked, different sets have at least one in common.
+@lru_cache(maxsize=None)
+def split_of(tag: int, percent: int) -> tuple[int, int]:
+    """How many parts the sets of a size class have, and how many of these
+    are equal, at least, in two linked sets; no parts if linked sets of this
+    size are equal as a whole."""
+    most = 2 * (_class_start(tag + 1, percent) - 1)
+    differ = most * (100 - percent) // (100 + percent)
+    spare = 2 + differ // 8
+    return (differ + spare, spare) if differ else (0, 0)
 
-    Sets of a size class (and those just below it) are split into more parts
-    than two linked ones can differ in, ``spare`` more.  So ``spare`` parts are
-    equal, and parts without n-grams need a key only if there are that many.
-    """
-    n, keys = len(hashes), []
+
+def part_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
+    """A key for each part of a set, for its size class and, if it may link
+    with larger sets of the next class, for that one; the class is in the
+    key's last ten bits."""
+    n, keys = len(hashes), [np.empty(0, np.uint64)]
     if not n:
-        return np.empty(0, np.uint64)
+        return keys[0]
     c = int(math.log(n) / (2 * math.log(100 / percent)))
     while _class_start(c + 1, percent) <= n:
         c += 1
     while _class_start(c, percent) > n:
         c -= 1
     for tag in (c, c + 1):
-        if tag > c and 100 * n < percent * _class_start(tag, percent):
-            break
-        most = 2 * (_class_start(tag + 1, percent) - 1)
-        differ = most * (100 - percent) // (100 + percent)
-        if not differ:
-            continue  # linked sets of this size are equal
-        spare = 2 + differ // 32
-        parts = differ + spare
-        part = ((hashes >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
-        sums = np.zeros(parts, np.uint64)
-        np.add.at(sums, part, mixed(hashes))
-        filled = np.bincount(part, minlength=parts) > 0
-        if parts - filled.sum() >= spare:
-            filled[:] = True
-        keys.append(mixed(sums + mixed(np.arange(parts, dtype=np.uint64) + np.uint64(tag << 40)))[filled])
-    return np.unique(np.concatenate(keys)) if keys else np.empty(0, np.uint64)
+        parts, _ = split_of(tag, percent)
+        if parts and (tag == c or 100 * n >= percent * _class_start(tag, percent)):
+            part = ((hashes >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
+            sums = np.arange(parts, dtype=np.uint64) + np.uint64(tag << 40)
+            np.add.at(sums, part, mixed(hashes))
+            keys.append((mixed(sums) & ~TAG_BITS) | np.uint64(tag))
+    return np.concatenate(keys)
 
 
 class CountTree:
@@ -160,11 +164,11 @@ def join_ngrams(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
                 sets = [shingles(x, words) for x in held]
                 digest = [np.array([mixed(x).sum(), mixed(~x).sum()], np.uint64).tobytes() for x in sets]
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc"].slice(at, len(held)), pa.array([len(x) for x in sets], pa.int64()), pa.array(digest, pa.binary()), pa.array([part_keys(x, percent).tobytes() for x in sets], pa.binary())],
-                    ["doc", "n", "digest", "keys"],
+                    [batch["doc"].slice(at, len(held)), pa.array([len(x) for x in sets], pa.int64()), pa.array(digest, pa.binary()), pa.array([part_keys(x, percent).tobytes() for x in sets], pa.binary()), pa.array([x.astype("<u4").tobytes() for x in count_vectors(sets)], pa.binary())],
+                    ["doc", "n", "digest", "keys", "counts"],
                 )
 
-    sets = saved(texts.mapInArrow(describe, "doc long, n long, digest binary, keys binary"), "ngram-sets")
+    sets = saved(texts.mapInArrow(describe, "doc long, n long, digest binary, keys binary, counts binary"), "ngram-sets")
     classes = sets.where("n > 0").groupBy("digest", "n").agg(F.min("doc").alias("first"))
     classes = saved(sets.select("doc", "n", "digest").join(classes, ["digest", "n"], "left").select("doc", "n", F.coalesce("first", "doc").alias("first")), "ngram-classes")
     distinct = sets.join(classes.where("n > 0 and doc = first").select("doc").distinct(), "doc", "left_semi")
@@ -176,17 +180,41 @@ def join_ngrams(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
             yield packed((key % np.uint64(places)).astype(np.int32), {"key": key, "doc": doc}, ["key", "doc"])
 
     def meet(table: pa.Table) -> pa.Table:
-        """An edge from every document to the first one with the same part."""
+        """The pairs of documents with the same part, or the part's key if a
+        crowd has it."""
         key, doc = unpacked(table, "key"), unpacked(table, "doc", np.int64)
         order = np.lexsort((doc, key))
         key, doc = key[order], doc[order]
-        new = np.concatenate([[True], key[1:] != key[:-1]]) if len(key) else np.empty(0, bool)
-        first = doc[np.maximum.accumulate(np.where(new, np.arange(len(key)), 0))]
-        pairs = np.unique(np.stack([doc, first])[:, doc != first], axis=1)
-        return pa.table({"a": pairs[0], "b": pairs[1]})
-
-    meetings = distinct.select("doc", "keys").mapInArrow(ask, "part int, key binary, doc binary").groupBy("part")
-    pages = components(meetings.applyInArrow(meet, "a long, b long"))
+        starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if len(key) else np.empty(0, int)
+        sizes = np.diff(np.append(starts, len(key)))
+        crowd = np.repeat(sizes > CROWD, sizes)
+        rare_key, rare_doc = key[~crowd], doc[~crowd]
+        pairs = np.concatenate([np.stack([rare_doc[:-k], rare_doc[k:]])[:, rare_key[:-k] == rare_key[k:]] for k in range(1, CROWD)], axis=1)
+        pairs = np.unique(pairs, axis=1)
+        a, b = np.concatenate([pairs[0], doc[crowd]]), np.concatenate([pairs[1], key[crowd].view(np.int64)])
+        return pa.table({"a": a, "b": b, "crowded": np.arange(len(a)) >= len(pairs[0])})
+
+    asked = distinct.select("doc", "keys").mapInArrow(ask, "part int, key binary, doc binary")
+    met = saved(asked.groupBy("part").applyInArrow(meet, "a long, b long, crowded boolean"), "ngram-parts")
+    crowded = met.where("crowded").select(F.col("a").alias("doc"), F.col("b").alias("key"), F.col("b").bitwiseAND(int(TAG_BITS)).alias("tag"))
+    tags = [t for t in range(int(TAG_BITS)) if _class_start(t, percent) < 1 << 31]
+    equal = F.get(F.array(*[F.lit(split_of(t, percent)[1]) for t in tags]), F.col("tag").cast("int"))
+    needed = crowded.groupBy("doc", "tag").count().where(F.col("count") >= equal).select("doc", "tag")
+    crowded = saved(crowded.join(needed, ["doc", "tag"]).select("doc", "key"), "ngram-crowds")
+    first = crowded.groupBy("key").agg(F.min("doc").alias("b"))
+    more = crowded.join(first, "key").select(F.col("doc").alias("a"), "b")
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The pairs whose points allow a link."""
+        for batch in batches:
+            one, other = (np.frombuffer(b"".join(batch[x].to_pylist()), "<u4").reshape(-1, GROUPS).astype(np.int64) for x in ("one", "other"))
+            may = np.minimum(one, other).sum(axis=1) * (100 + percent) >= percent * (one.sum(axis=1) + other.sum(axis=1))
+            yield batch.select(["a", "b"]).filter(pa.array(may))
+
+    points = distinct.select("doc", "counts")
+    pairs = met.where("not crowded").select("a", "b").distinct()
+    pairs = pairs.join(points.select(F.col("doc").alias("a"), F.col("counts").alias("one")), "a").join(points.select(F.col("doc").alias("b"), F.col("counts").alias("other")), "b")
+    pages = components(pairs.mapInArrow(near, "a long, b long").unionByName(more))
 
     sizes = pages.groupBy(F.col("component").alias("page")).agg(F.count("*").alias("size"))
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
