@@ -52,7 +52,7 @@ class SubstringHashes:
         return mixed((self.sums[end] - self.sums[start]) * self.down[start] + (end - start).astype(np.uint64))
 
 
-def batches_of_text(column: pa.Array, size: int = 2 * SLICE) -> Iterator[tuple[int, list[bytes]]]:
+def batches_of_text(column: pa.Array, size: int = SLICE) -> Iterator[tuple[int, list[bytes]]]:
     """(first row, texts as UTF-8) in runs of about ``size`` bytes; null is empty."""
     at, held, total = 0, [], 0
     for i, x in enumerate(column):
