@@ -18,11 +18,10 @@ from pyspark.sql import functions as F
 
 # Rows one ranking task is expected to handle comfortably.
 ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 20_000
 
 
 def bucket_count(n_rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
-    return max(1, min(MAX_BUCKETS, math.ceil(n_rows / rows_per_bucket)))
+    return max(1, math.ceil(n_rows / rows_per_bucket))
 
 
 def range_buckets(
@@ -38,7 +37,7 @@ def range_buckets(
     if n_buckets <= 1:
         return df.withColumn(out, F.lit(0))
     probs = [i / n_buckets for i in range(1, n_buckets)]
-    cuts = df.approxQuantile(key, probs, relative_error)
+    cuts = df.approxQuantile(key, probs, min(relative_error, 0.25 / n_buckets))
     splits = [-math.inf] + sorted({c for c in cuts if c is not None and math.isfinite(c)}) + [math.inf]
     keyed = df.withColumn("_bucket_key", F.col(key).cast("double"))
     bucketed = Bucketizer(splits=splits, inputCol="_bucket_key", outputCol="_bucket_d", handleInvalid="keep").transform(
@@ -68,7 +67,7 @@ def positions(
     ranked = df.withColumn("_rn", F.row_number().over(within))
     return (
         ranked.join(F.broadcast(offsets), [*groups, bucket])
-        .withColumn(out, (F.col("_offset") + F.col("_rn")).cast("int"))
+        .withColumn(out, F.col("_offset") + F.col("_rn"))
         .drop("_offset", "_rn")
     )
 

@@ -17,11 +17,15 @@ from txnrisk import schema
 RENAMES = {"year": "model_year", "name": "merchant_name"}
 
 
+# Spaces at the edges of a field belong to it.
+KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def read_raw_csv(spark: SparkSession, path: str, struct: T.StructType, rename: bool = True) -> DataFrame:
     """Read a headed CSV as text, pick ``struct``'s columns by header name,
     and cast them; an empty field is null and an absent renamed column is
     ignored."""
-    text = spark.read.options(header=True, inferSchema=False, escape='"', mode="PERMISSIVE").csv(path)
+    text = spark.read.options(header=True, inferSchema=False, escape='"', multiLine=True, mode="PERMISSIVE", **KEEP_SPACES).csv(path)
     cols = []
     for f in struct.fields:
         target = RENAMES.get(f.name, f.name) if rename else f.name
@@ -59,7 +63,7 @@ def write_transactions_csv(transactions: DataFrame, path: str) -> None:
     (
         transactions_as_text(transactions)
         .write.mode("overwrite")
-        .options(header=True, quote='"', escape='"', quoteAll=False, emptyValue="")
+        .options(header=True, quote='"', escape='"', emptyValue='""', **KEEP_SPACES)
         .csv(path)
     )
 
@@ -67,7 +71,7 @@ def write_transactions_csv(transactions: DataFrame, path: str) -> None:
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read back headed CSV data lines as text columns."""
     struct = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    return spark.read.options(header=True, quote='"', escape='"').schema(struct).csv(path)
+    return spark.read.options(header=True, quote='"', escape='"', multiLine=True, **KEEP_SPACES).schema(struct).csv(path)
 
 
 def read_transactions_csv(spark: SparkSession, path: str) -> DataFrame:

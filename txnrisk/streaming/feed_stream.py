@@ -205,6 +205,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory()
+
+
 def prepared_service(spark: SparkSession, data_dir: str, store_root: str, threshold: float = 0.5) -> FeedStreamService:
     """A service over a store loaded with the clean tables of ``data_dir``."""
     data = FleetData.open(spark, data_dir)
@@ -223,7 +228,9 @@ def run_feed_stream(spark: SparkSession, data_dir: str, work_dir: str, feed_fold
     through a fresh store under ``work_dir`` until all of it is processed."""
     service = prepared_service(spark, data_dir, os.path.join(work_dir, "store"))
     if feed_folder is None:
-        feed_folder, file_glob = data_dir, "txn_drops.parquet"
+        # The table may be one file or a folder of part files.
+        table = f"{data_dir}/txn_drops.parquet"
+        feed_folder, file_glob = (table, None) if _is_folder(spark, table) else (data_dir, "txn_drops.parquet")
     source = feed_source(spark, feed_folder, file_glob)
     service.run_available(source, os.path.join(work_dir, "checkpoint"))
     return service
