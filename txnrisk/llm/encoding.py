@@ -48,7 +48,7 @@ class TextEncoder:
     many parts of words are remembered; beyond that the memory starts afresh.
     """
 
-    def __init__(self, path: str, max_pieces: int = 700_000):
+    def __init__(self, path: str, max_pieces: int = 300_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
