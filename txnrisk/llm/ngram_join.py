@@ -238,7 +238,9 @@ def join_ngrams(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     # Both sides grow with the corpus, so neither is broadcast at any size.
-    links = dealt.join(texts.hint("merge"), "doc").groupBy("large", "task", "i", "j").applyInArrow(link, "a long, b long")
+    # A task's work follows the pairs in it, not its bytes, so small partitions are not merged into few tasks.
+    cell = ["large", "task", "i", "j"]
+    links = dealt.join(texts.hint("merge"), "doc").repartition(places, *cell).groupBy(*cell).applyInArrow(link, "a long, b long")
     linked = components(links).select(F.col("node").alias("first"), "component")
     result = classes.join(linked, "first", "left")
     return result.select(F.col("doc").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "first").alias("component_id"))
