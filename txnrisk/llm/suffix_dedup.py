@@ -260,7 +260,8 @@ def drop_repeated_strings(docs: DataFrame, length: int = LENGTH, as_text: bool =
     fetched = texts.join(open_pieces, "doc").select("doc", "text", "key", "kind").mapInArrow(
         fetch, "part int, gram long, doc long, key long, window long, anchor long, bytes binary"
     )
-    edges = fetched.groupBy("part").applyInArrow(sort, "doc long, key long, window int")
+    # Sorting takes long for few bytes, so small partitions are not merged into few tasks.
+    edges = fetched.repartition(places, "part").groupBy("part").applyInArrow(sort, "doc long, key long, window int")
     whole = met.where("kind = 0").select("doc", "key", F.lit(-1).alias("window"))
     findings = gather(whole.unionByName(edges), "key", "window")
 
