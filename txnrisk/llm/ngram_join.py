@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from txnrisk.llm.components import components
-from txnrisk.llm.passages import batches_of_text, exchange_size, mixed, packed, unpacked
+from txnrisk.llm.passages import SLICE, SubstringHashes, batches_of_text, exchange_size, mixed, packed, unpacked
 from txnrisk.llm.tables import read_table, saved
 
 GROUPS = 64
@@ -38,19 +38,40 @@ CROWD = 4
 BLOCK = 2000
 
 
+def word_hashes(text: bytes) -> np.ndarray:
+    """A hash of every word, in order; words over ``SLICE`` bytes are hashed
+    one by one, all others from one pass over the text."""
+    data = np.frombuffer(text, np.uint8)
+    inside = np.zeros(len(data) + 2, bool)
+    inside[1:-1] = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    start, end = edges[::2], edges[1::2]
+    out, at = np.empty(len(start), np.uint64), 0
+    while at < len(start):
+        first = start[at]
+        to = int(np.searchsorted(end, first + SLICE, "right"))
+        if to > at:
+            out[at:to] = SubstringHashes(data[first : end[to - 1]])(start[at:to] - first, end[at:to] - first)
+        else:
+            to = at + 1
+            out[at] = xxh3_64_intdigest(text[first : end[at]])
+        at = to
+    return out
+
+
 def shingles(text: bytes, words: int) -> np.ndarray:
     """Sorted distinct hashes of the text's ``words``-word sequences; of the
     whole sequence if it is shorter.  A-Z count as a-z, and only ASCII white
     space separates words."""
-    found = text.lower().split()
-    if not found:
-        return np.empty(0, np.uint64)
-    one = np.fromiter(map(xxh3_64_intdigest, found), np.uint64, len(found))
+    one = word_hashes(text.lower())
+    if not len(one):
+        return one
     width = min(words, len(one))
     out = np.full(len(one) - width + 1, width, np.uint64)
     for i in range(width):
         out = mixed(out * np.uint64(0x9E3779B97F4A7C15) + one[i : len(one) - width + 1 + i])
-    return np.unique(out)
+    out.sort()
+    return out[np.concatenate([[True], out[1:] != out[:-1]])]
 
 
 @lru_cache(maxsize=None)
