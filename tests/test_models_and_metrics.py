@@ -16,6 +16,7 @@ from txnrisk.operators.models import (
     GradientDescentLogisticRegression,
     MLlibBalancedLogisticRegression,
     coefficients,
+    newton_minimum,
 )
 from txnrisk.plans import training
 
@@ -205,6 +206,28 @@ def test_balanced_model_reaches_the_optimum(spark):
     assert w2 + [b2] == pytest.approx(expected.tolist(), abs=1e-4)
 
 
+def test_newton_stops_at_any_number_of_rows():
+    rng = np.random.default_rng(5)
+    level = rng.integers(0, 4, 20_000)
+    X = np.hstack([rng.normal(size=(20_000, 2)), np.eye(4)[level], np.ones((20_000, 1))])
+    y = (rng.random(20_000) < 1 / (1 + np.exp(2 - X[:, 0] - level / 2))).astype(float)
+    penalty = np.diag([1.0] * 6 + [0.0])
+
+    def fitted(copies):
+        def sums(w):
+            z = X @ w
+            p = 1 / (1 + np.exp(-z))
+            value = copies * (np.logaddexp(0, z) - y * z).sum() + w @ penalty @ w / 2
+            return value, copies * (X.T @ (p - y)) + penalty @ w, copies * ((X * (p * (1 - p))[:, None]).T @ X) + penalty
+
+        return newton_minimum(sums, 7, 1e-12, 50), sums
+
+    for copies in (1, 1_500, 150_000):  # up to 3 billion rows
+        (w, passes), sums = fitted(copies)
+        assert passes < 15
+        assert np.abs(sums(w)[1]).max() < 1e-7 * copies * len(y)
+
+
 def test_saved_pipeline_gives_the_same_scores(spark):
     frame = training.training_frame(spark, data_dir("sf0.001"))
     path = os.path.join(tempfile.mkdtemp(prefix="model-"), "pipeline")
