@@ -4,6 +4,7 @@ load sets rejected rows aside with their reasons; export round-trips."""
 
 import datetime as dt
 import decimal
+import json
 import os
 import tempfile
 
@@ -116,6 +117,20 @@ def test_reference_reason_when_a_registry_row_fails(spark):
     assert reasons[("vehicles", "V0002")] == ["range"]
 
 
+def test_reasons_belong_to_the_row(spark):
+    # Made-up rows: one key with a good and a bad channel, and a payment
+    # without a vehicle whose merchant fails.
+    merchants = MERCHANTS[:2] + [("M0003", "Unused Deli", "fuel", 37.4, -121.9)]
+    txns = TXNS + [_txn(txn_id="T000005", channel="phone"), _txn(txn_id="T000005", channel="web"), _txn(txn_id="T000006", vehicle_id=None, merchant_id="M0003")]
+    folder = write_folder(spark, merchants=merchants, txns=txns)
+    root = tempfile.mkdtemp(prefix="store-")
+    load.load_with_quarantine(spark, folder, root)
+    q = FleetStore(spark, root).read_side_table("quarantine", load.QUARANTINE).where("table_name = 'txns'").collect()
+    reasons = {(r["row_key"], json.loads(r["raw_row"])["channel"]): r["reasons"] for r in q if r["row_key"] == "T000005"}
+    assert reasons == {("T000005", "phone"): ["domain", "primary_key"], ("T000005", "web"): ["primary_key"]}
+    assert [r["reasons"] for r in q if r["row_key"] == "T000006"] == [["not_null", "reference"]]
+
+
 def test_csv_export_round_trips(spark):
     # A merchant name and channel are untouched; amounts keep two decimals.
     txns = TXNS + [("T000009", "V0001", "M0001", ts("2024-01-10 08:00:00.120000"), D("7.10"), 37.5, -122.0, "web", None)]

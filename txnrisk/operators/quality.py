@@ -184,6 +184,11 @@ def _row_rules(table: str, as_of: dt.date) -> list[tuple[str, str, Column]]:
     return rules
 
 
+def broken_rules(table: str, as_of: dt.date = schema.DEFAULT_AS_OF) -> list[Column]:
+    """For every rule a single row can break: its name, or null if the row keeps it."""
+    return [F.when(failing, F.lit(rule)) for rule, _, failing in _row_rules(table, as_of)]
+
+
 def row_violations(raw, as_of: dt.date = schema.DEFAULT_AS_OF) -> DataFrame:
     """All row-level violations, reading each table once: every rule is
     tested in one projection and only the failing ``(rule, column)`` pairs

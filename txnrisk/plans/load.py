@@ -327,43 +327,38 @@ FROM counted
 """
 
 
+def _registry_state(raw: DataFrame, loaded: DataFrame, key: str) -> DataFrame:
+    """Every registry key, and whether its row was loaded."""
+    ok = loaded.select(key, F.lit(True).alias(f"{key}_loaded"))
+    return raw.select(key, F.lit(True).alias(f"{key}_known")).distinct().join(ok, key, "left")
+
+
 def quarantine_rows(data: FleetData) -> DataFrame:
     """Every raw row of a key that is not loaded, once per occurrence, with
-    the rules its key breaks (plus ``reference`` for payments whose vehicle or
-    merchant failed)."""
-    viol = quality.constraint_violations(data.raw, data.as_of)
-    reasons = viol.groupBy("table_name", "row_key").agg(F.array_sort(F.collect_set("rule")).alias("rules"))
+    the rules this row itself breaks, ``primary_key`` if its key repeats and,
+    for payments, ``reference`` if the vehicle or merchant was not loaded."""
+    registries = {
+        "vehicle_id": _registry_state(data.raw.vehicles, data.vehicles, "vehicle_id"),
+        "merchant_id": _registry_state(data.raw.merchants, data.merchants, "merchant_id"),
+    }
     frames = []
     for table, df, key, loaded in (
         ("vehicles", data.raw.vehicles, "vehicle_id", data.vehicles),
         ("merchants", data.raw.merchants, "merchant_id", data.merchants),
         ("txns", data.raw.txns, "txn_id", data.transactions),
     ):
-        rejected = df.join(loaded.select(key), key, "left_anti")
-        rows = rejected.select(
-            F.lit(table).alias("table_name"),
-            F.col(key).alias("row_key"),
-            F.to_json(F.struct(*df.columns)).alias("raw_row"),
-            *([F.col("vehicle_id"), F.col("merchant_id")] if table == "txns" else []),
-        )
-        rows = rows.join(reasons, ["table_name", "row_key"], "left")
+        rows = df.join(loaded.select(key), key, "left_anti").withColumn("raw_row", F.to_json(F.struct(*df.columns)))
+        repeated = df.groupBy(key).agg((F.count(F.lit(1)) > 1).alias("key_repeats"))
+        rows = rows.join(repeated, key, "left")
+        rules = [*quality.broken_rules(table, data.as_of), F.when(F.col("key_repeats"), F.lit("primary_key"))]
         if table == "txns":
-            bad_ref = (
-                F.col("vehicle_id").isNotNull()
-                & F.col("merchant_id").isNotNull()
-            )
-            rows = (
-                rows.join(data.vehicles.select("vehicle_id", F.lit(True).alias("_v_ok")), "vehicle_id", "left")
-                .join(data.merchants.select("merchant_id", F.lit(True).alias("_m_ok")), "merchant_id", "left")
-                .withColumn(
-                    "rules",
-                    F.when(
-                        bad_ref & (F.col("_v_ok").isNull() | F.col("_m_ok").isNull()),
-                        F.array_sort(F.array_union(F.coalesce(F.col("rules"), F.array().cast("array<string>")), F.array(F.lit("reference")))),
-                    ).otherwise(F.col("rules")),
-                )
-            )
-        frames.append(rows.select("table_name", "row_key", F.col("rules").alias("reasons"), "raw_row"))
+            for ref, registry in registries.items():
+                rows = rows.join(registry, ref, "left")
+                named = F.col(ref).isNotNull()
+                rules.append(F.when(named & F.col(f"{ref}_known").isNull(), F.lit("foreign_key")))
+                rules.append(F.when(named & F.col(f"{ref}_loaded").isNull(), F.lit("reference")))
+        reasons = F.array_sort(F.array_distinct(F.filter(F.array(*rules), lambda x: x.isNotNull())))
+        frames.append(rows.select(F.lit(table).alias("table_name"), F.col(key).alias("row_key"), reasons.alias("reasons"), "raw_row"))
     return frames[0].unionByName(frames[1]).unionByName(frames[2])
 
 
