@@ -7,6 +7,7 @@ import tempfile
 import pytest
 
 from conftest import data_dir
+from txnrisk.operators import ranking
 from txnrisk.plans import analysis, evaluation, load, monitoring
 
 
@@ -46,6 +47,23 @@ def test_no_python_evaluation_on_payments(spark):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_vehicle_history_is_not_one_global_window(spark):
+def test_vehicle_history_is_ranked_in_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "ROWS_PER_BUCKET", 25)
     plan = _plan(monitoring.vehicle_history(spark, data_dir("sf0.001")))
-    assert "SinglePartition" not in plan.split("BroadcastExchange")[0] or "Window" in plan
+    ranked = [x for x in plan.splitlines() if "Window [row_number()" in x]
+    assert ranked and all("windowspecdefinition(_bucket" in x for x in ranked)
+
+
+def test_amount_quantiles_stay_within_their_rank_error(spark):
+    folder = data_dir("sf0.001")
+    amounts: dict[str, list] = {}
+    for r in monitoring.feature_view(spark, folder).select("category", "amount").collect():
+        amounts.setdefault(r["category"], []).append(r["amount"])
+    found = {r["category"]: r for r in analysis.approx_amount_quantiles(spark, folder).collect()}
+    assert found.keys() == amounts.keys()
+    for category, values in amounts.items():
+        assert found[category]["n_rows"] == len(values)
+        for name, share in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99)):
+            below = sum(x < found[category][name] for x in values)
+            upto = sum(x <= found[category][name] for x in values)
+            assert below - 1 <= share * len(values) <= upto + 1

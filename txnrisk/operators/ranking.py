@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 ROWS_PER_BUCKET = 2_000_000
 
 
-def bucket_count(n_rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
-    return max(1, math.ceil(n_rows / rows_per_bucket))
+def bucket_count(n_rows: int) -> int:
+    return max(1, math.ceil(n_rows / ROWS_PER_BUCKET))
 
 
 def range_buckets(
