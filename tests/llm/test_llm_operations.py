@@ -152,6 +152,14 @@ def test_repeated_strings_against_brute_force(docs, empty, monkeypatch):
     assert suffix_dedup.drop_repeated_strings(empty).count() == 0
 
 
+def test_repeated_string_far_into_a_long_text(spark):
+    letters = np.random.default_rng(4).integers(97, 123, (1 << 24) + 5000, dtype=np.uint8).tobytes().decode()
+    passage, at = words(60, 6), (1 << 24) + 2000
+    rows = [(1, passage), (2, letters[:at] + passage + letters[at:])]
+    found = suffix_dedup.drop_repeated_strings(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id = 2").select("removed").first()
+    assert [(x.start, x.end) for x in found.removed] == [(at, at + len(passage.encode()))]
+
+
 def test_repeated_chunks(docs, empty):
     found = {x.doc_id: x for x in chunk_dedup.drop_repeated_chunks(docs).collect()}
     assert not found[0].removed and found[3].kept_text == ""

@@ -33,16 +33,36 @@ SORT_BYTES = 100_000
 GAP = 0xFF  # occurs in no UTF-8 text
 
 
+def runs_of_slices(texts: list[bytes], length: int) -> Iterator[list[tuple[int, int, bytes]]]:
+    """(text, first byte, bytes) of slices that hold every window once, in runs
+    of less than two slices and a window, however long a text is."""
+    run, size = [], 0
+    for i, x in enumerate(texts):
+        for at in range(0, len(x) - length + 1, SLICE):
+            run.append((i, at, x[at : at + SLICE + length - 1]))
+            size += len(run[-1][2])
+            if size >= SLICE:
+                yield run
+                run, size = [], 0
+    if run:
+        yield run
+
+
 def pieces(texts: list[bytes], length: int = LENGTH) -> dict[str, np.ndarray]:
     """The pieces of some texts: ``owner`` (text), ``start`` (first window's
     byte within the text), ``windows`` (their number), ``gram`` (hash of the
     shared k-gram), ``anchor`` (where it stands in the piece) and ``key`` (hash
     of the whole piece)."""
-    k = min(KGRAM, length)
-    slices = [(i, at, x[at : at + SLICE + length - 1]) for i, x in enumerate(texts) for at in range(0, len(x) - length + 1, SLICE)]
-    if not slices:
+    found = [pieces_of_run(run, length) for run in runs_of_slices(texts, length)]
+    if not found:
         none = np.empty(0, np.int64)
         return {"owner": none, "start": none, "windows": none, "anchor": none, "gram": none.view(np.uint64), "key": none.view(np.uint64)}
+    return {name: np.concatenate([x[name] for x in found]) for name in found[0]}
+
+
+def pieces_of_run(slices: list[tuple[int, int, bytes]], length: int) -> dict[str, np.ndarray]:
+    """The pieces of one run of slices, see :func:`pieces`."""
+    k = min(KGRAM, length)
     data = np.frombuffer(b"".join(x for _, _, x in slices), np.uint8)
     sizes = np.array([len(x) for _, _, x in slices])
     edges = np.concatenate([[0], np.cumsum(sizes)])
