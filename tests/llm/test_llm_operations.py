@@ -46,6 +46,7 @@ def empty(spark):
 
 def test_encoder_equals_the_library():
     texts = [x[1] or "" for x in corpus()] + ["a  b", " a b ", "it's 5'5 x²5.", "foo.\nBar \n baz", "x.\n\nY", "a \x1cb \xa0 c", "<|endoftext|> x"]
+    texts += ["ANKARA BELEDİYESİ.", "x \u0958, \u09dc! \u09df?"]  # letters that normalizing turns into a letter and a mark
     for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
         encoder = TextEncoder(tokenizer_path(name))
         plain = [encoder.tokenizer.encode(x, add_special_tokens=False).ids for x in texts]

@@ -4,15 +4,16 @@ A byte-pair tokenizer never merges across the boundary between a visible
 character and a single space that stands before another visible character.
 So a text can be cut there, and every piece can be encoded by itself and
 remembered; running text consists mostly of words seen before.  Pieces not
-seen before are cut once more at single line breaks and before closing
-punctuation, where the tokenizers' split patterns always end a token, so that
-``word``, ``word,`` and ``word.`` share their work.
+seen before are cut once more at single line breaks and between a letter or
+digit and closing punctuation, where the tokenizers' split patterns always end
+a token, so that ``word``, ``word,`` and ``word.`` share their work.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import unicodedata
 from collections.abc import Sequence
 
 import numpy as np
@@ -24,6 +25,13 @@ _EDGE = re.compile(r"^ | $|[\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u
 _CLOSING = ".,!?;:*$%&"
 
 
+def _stays_alnum(char: str) -> bool:
+    """Whether a character is only letters or digits after a tokenizer has
+    normalized and lower-cased it.  Some letters become a letter and a combining
+    mark, which split patterns join with the punctuation after it."""
+    return unicodedata.normalize("NFC", char).lower().isalnum()
+
+
 def _cut(piece: str) -> tuple[str, ...]:
     """A piece, led by its space, cut where every supported tokenizer ends a
     token anyway."""
@@ -34,7 +42,7 @@ def _cut(piece: str) -> tuple[str, ...]:
             return first + tuple(x for parts in more for x in ("\n", parts[0][1:], *parts[1:]))
         return (" " + piece,)
     core = piece.rstrip(_CLOSING)
-    if core and len(core) < len(piece) and core[-1].isalnum():
+    if core and len(core) < len(piece) and _stays_alnum(core[-1]):
         return " " + core, piece[len(core) :]
     return (" " + piece,)
 
