@@ -67,6 +67,8 @@ def test_languages_on_held_out_texts(spark, empty):
     assert all(x.lang_pred == ("xx" if x.doc_id % 2 else "yy") and 0 <= x.score <= 1 for x in found.collect())
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 %"), (4, "kalo " * 500_000)], "doc_id long, text string")
     assert {x.doc_id: x.lang_pred for x in language_id.predict_languages(odd, model).collect()} == {1: "und", 2: "und", 3: "und", 4: "xx"}
+    short = odd.union(spark.createDataFrame([(5, "z"), (6, "qqqqqq")], odd.schema))
+    assert {x.doc_id for x in language_id.keep_known_languages(short, model).collect()} == {4, 5, 6}
     nothing = language_id.fit_languages(empty)
     assert {x.lang_pred for x in language_id.predict_languages(odd, nothing).collect()} == {"und"}
 

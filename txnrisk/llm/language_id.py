@@ -192,13 +192,13 @@ def predict_languages(docs: DataFrame, model: LanguageFilter, text_col: str = "t
 def keep_known_languages(docs: DataFrame, model: LanguageFilter, min_score: float = 0.0, text_col: str = "text") -> DataFrame:
     """The rows whose text is in a language of the model, all columns kept.
 
-    Texts without letters go, and texts that score ``min_score`` or less."""
+    Texts without letters go, and texts that score less than ``min_score``."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names, score = classify(shared.value, batch[text_col].to_pylist())
-            yield batch.filter(pa.array((np.array(names) != UNDETERMINED) & (score > min_score), pa.bool_()))
+            yield batch.filter(pa.array((np.array(names) != UNDETERMINED) & (score >= min_score), pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
 
