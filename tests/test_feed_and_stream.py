@@ -83,7 +83,7 @@ def test_append_takes_first_valid_line_and_quarantines_the_rest(spark, folder):
     store = FleetStore(spark, root)
     reasons = {
         (r["file_name"], r["line_no"], r["received_at"]): r["reason"]
-        for r in store.read_side_table("feed_quarantine", feed_jobs.FEED_QUARANTINE).collect()
+        for r in store.read("feed_quarantine", feed_jobs.FEED_QUARANTINE).collect()
     }
     assert reasons[("f1.csv", 4, AT)] == "parse"
     assert reasons[("f1.csv", 7, AT)] == "domain"
@@ -100,11 +100,18 @@ def test_rerun_appends_nothing_twice(spark, folder):
     root = tempfile.mkdtemp(prefix="store-")
     data = FleetData.open(spark, folder)
     store = FleetStore(spark, root)
-    first = feed_jobs.ingest_into_store(data, store).count()
+    feed_jobs.ingest_into_store(data, store)
+    before, first = store.version(), store.read("transactions_feed", feed_jobs.APPENDED).count()
     again = feed_jobs.FeedIngestor(store, data.vehicles, data.merchants, known_keys=data.raw.txns)
     assert again.ingest(data.raw.txn_drops).count() == 0
-    total = store.read_side_table("transactions_feed", feed_jobs.FEED_APPENDED)
+    feed_jobs.ingest_into_store(data, store)
+    assert store.version() == before
+    total = store.read("transactions_feed", feed_jobs.APPENDED)
     assert total.count() == first == total.select("txn_id").distinct().count()
+    # Fed payments are among the stored ones, in the catalog too.
+    stored = store.read("transactions")
+    assert stored.count() == data.transactions.count() + first == spark.table("fleet.transactions").count()
+    assert total.join(stored, "txn_id", "left_anti").count() == 0
 
 
 def test_file_report_adds_up(spark, folder):
@@ -123,11 +130,10 @@ def test_merge_keeps_latest_valid_feed_version(spark, folder):
     assert rows["T000001"]["updated_at"] == AT
     assert rows["T000002"]["updated_at"] is None
     root = tempfile.mkdtemp(prefix="store-")
-    data = FleetData.open(spark, folder)
-    store = FleetStore(spark, root)
-    once = feed_jobs.merge_into_store(data, store)
-    twice = feed_jobs.merge_into_store(data, store)
-    assert once.drop("updated_at").exceptAll(twice.drop("updated_at")).count() == 0
+    once = feed_jobs.merge_txn_drops(spark, folder, root).collect()
+    twice = feed_jobs.merge_txn_drops(spark, folder, root).collect()
+    assert sorted(once) == sorted(twice)
+    assert {r["txn_id"] for r in FleetStore(spark, root).read("transactions").collect()} == set(rows)
 
 
 def _land(spark, drops, landing, received):
@@ -168,17 +174,31 @@ def test_stream_survives_a_restart_and_matches_the_batch_append(spark):
     assert alerts.count() == scores.where("pred = 1").count()
 
 
-def test_replayed_batch_overwrites_its_own_output(spark, folder):
-    root = tempfile.mkdtemp(prefix="store-")
-    data = FleetData.open(spark, folder)
-    store = FleetStore(spark, root)
-    store.create_tables()
-    store.overwrite("transactions", data.transactions)
-    ingestor = feed_jobs.FeedIngestor(store, data.vehicles, data.merchants, known_keys=data.raw.txns)
-    first = ingestor.ingest(data.raw.txn_drops, batch_id=0).count()
-    replay = ingestor.ingest(data.raw.txn_drops, batch_id=0).count()
-    assert first == replay
-    assert store.read_side_table("transactions_feed", feed_jobs.FEED_APPENDED).count() == first
+def test_replayed_batch_adds_nothing(spark, folder):
+    work = tempfile.mkdtemp(prefix="store-")
+    service = feed_stream.prepared_service(spark, folder, work)
+    drops = FleetData.open(spark, folder).raw.txn_drops
+    results = []
+    for _ in range(2):
+        service.process(drops, 0)
+        results.append((service.store.version(), service.appended().count(), service.scores().count(), service.store.read("feed_quarantine", feed_jobs.FEED_QUARANTINE).count()))
+    assert results[0] == results[1] and results[0][1] == results[0][2] == 4
+
+
+def test_files_in_any_order_give_the_same_result(spark, folder):
+    # Two copies of f1 and one of f2; the latest arrivals come first.
+    drops = FleetData.open(spark, folder).raw.txn_drops
+    service = feed_stream.prepared_service(spark, folder, tempfile.mkdtemp(prefix="store-"))
+    for part in ("file_name = 'f1.csv' and received_at > '2024-06-04'", "file_name = 'f2.csv'", "received_at < '2024-06-04'"):
+        service.process(drops.where(part), 0)
+    batch = feed_jobs.ingest_txn_drops(spark, folder).collect()
+    assert sorted(service.appended().collect()) == sorted(batch)
+    assert sorted(x.txn_id for x in service.scores().collect()) == sorted(x.txn_id for x in batch)
+    assert sum(x.n_rows for x in service.daily_spend().collect()) == len(batch)
+    aside = service.store.read("feed_quarantine", feed_jobs.FEED_QUARANTINE)
+    assert aside.count() + len(batch) == len(DROPS)
+    stored = service.store.read("transactions")
+    assert stored.count() == stored.select("txn_id").distinct().count() == 4 + len(batch)
 
 
 def test_feed_schema_covers_payment_fields():

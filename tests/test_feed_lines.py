@@ -25,7 +25,6 @@ def test_one_delivery_over_two_batches_loses_no_line(spark, tmp_path):
     rows = [line(n) for n in range(2, 12)]
     data = FleetData.open(spark, write_folder(spark, drops=rows))
     store = FleetStore(spark, str(tmp_path / "store"))
-    store.create_tables()
     ingestor = feed.FeedIngestor(store, data.vehicles, data.merchants)
     drops = data.raw.txn_drops
     first = ingestor.ingest(drops.where("line_no < 7")).count()

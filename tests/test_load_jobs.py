@@ -13,8 +13,9 @@ import pytest
 from helpers import MERCHANTS, TXNS, VEHICLES, ts, write_folder
 from txnrisk.plans import load
 from txnrisk.plans.context import FleetData
+from txnrisk.schema import RAW_VEHICLES
 from txnrisk.sources import csv as csv_io
-from txnrisk.sources.store import FleetStore
+from txnrisk.sources.store import Change, FleetStore, StoreChanged
 
 D = decimal.Decimal
 AS_OF = dt.date(2024, 6, 1)
@@ -100,7 +101,7 @@ def test_quarantine_sets_rejected_rows_aside(spark):
     assert report["transactions"]["rows_loaded"] == 4
     assert report["transactions"]["rows_quarantined"] == 1
     assert report["merchants"]["rows_quarantined"] == 1
-    q = FleetStore(spark, root).read_side_table("quarantine", load.QUARANTINE).collect()
+    q = FleetStore(spark, root).read("quarantine", load.QUARANTINE).collect()
     reasons = {(r["table_name"], r["row_key"]): r["reasons"] for r in q}
     assert reasons[("txns", "T000005")] == ["domain"]
     assert reasons[("merchants", "M0003")] == ["domain"]
@@ -111,7 +112,7 @@ def test_reference_reason_when_a_registry_row_fails(spark):
     folder = write_folder(spark, vehicles=vehicles)
     root = tempfile.mkdtemp(prefix="store-")
     load.load_with_quarantine(spark, folder, root)
-    q = FleetStore(spark, root).read_side_table("quarantine", load.QUARANTINE).collect()
+    q = FleetStore(spark, root).read("quarantine", load.QUARANTINE).collect()
     reasons = {(r["table_name"], r["row_key"]): r["reasons"] for r in q}
     assert reasons[("txns", "T000003")] == ["reference"]
     assert reasons[("vehicles", "V0002")] == ["range"]
@@ -125,7 +126,7 @@ def test_reasons_belong_to_the_row(spark):
     folder = write_folder(spark, merchants=merchants, txns=txns)
     root = tempfile.mkdtemp(prefix="store-")
     load.load_with_quarantine(spark, folder, root)
-    q = FleetStore(spark, root).read_side_table("quarantine", load.QUARANTINE).where("table_name = 'txns'").collect()
+    q = FleetStore(spark, root).read("quarantine", load.QUARANTINE).where("table_name = 'txns'").collect()
     reasons = {(r["row_key"], json.loads(r["raw_row"])["channel"]): r["reasons"] for r in q if r["row_key"] == "T000005"}
     assert reasons == {("T000005", "phone"): ["domain", "primary_key"], ("T000005", "web"): ["primary_key"]}
     assert [r["reasons"] for r in q if r["row_key"] == "T000006"] == [["not_null", "reference"]]
@@ -155,3 +156,34 @@ def test_clustered_layout_orders_files(spark):
     assert back.count() == 4
     ordered = [r["txn_id"] for r in back.collect()]
     assert ordered == ["T000001", "T000002", "T000003", "T000004"]
+
+
+def test_a_load_that_stops_half_way_changes_nothing(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="store-")
+    _reload(spark, write_folder(spark), root)
+    store, write, done = FleetStore(spark, root), Change.write, []
+
+    def fails_at_the_third(self, table, df):
+        if len(done) == 2:
+            raise OSError("disk full")  # made up
+        done.append(table)
+        return write(self, table, df)
+
+    monkeypatch.setattr(Change, "write", fails_at_the_third)
+    before = store.version()
+    with pytest.raises(OSError):
+        _reload(spark, write_folder(spark, vehicles=[*VEHICLES, ("V0003", "Kia", "EV", 2021)], txns=TXNS[:2]), root)
+    assert done == ["vehicles", "merchants"] and store.version() == before
+    assert (store.read("vehicles").count(), store.read("transactions").count()) == (2, 4)
+
+
+def test_two_changes_at_once(spark):
+    store = FleetStore(spark, tempfile.mkdtemp(prefix="store-"))
+    rows = spark.createDataFrame(VEHICLES, RAW_VEHICLES).withColumnRenamed("year", "model_year")
+    first, second = store.begin(), store.begin()
+    first.append("vehicles", rows)
+    second.append("vehicles", rows)
+    first.commit()
+    with pytest.raises(StoreChanged):
+        second.commit()
+    assert store.read("vehicles").count() == 2

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,11 +11,12 @@ from txnrisk import schema
 from txnrisk.functions import features as fx
 
 
-def enrich(transactions: DataFrame, merchants: DataFrame) -> DataFrame:
+def enrich(transactions: DataFrame, merchants: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Join clean payments to their clean merchant and derive the features.
 
     Many-to-one inner equi-join on ``merchant_id``; the clean tables have
     unique keys and every payment's merchant exists, so it keeps every row.
+    ``keep`` names further columns of the payments to carry along.
     """
     m = merchants.select(
         "merchant_id",
@@ -32,6 +35,7 @@ def enrich(transactions: DataFrame, merchants: DataFrame) -> DataFrame:
         F.col("latitude").alias("t_lat"),
         F.col("longitude").alias("t_lon"),
         "is_fraud",
+        *keep,
     )
     joined = t.join(m, "merchant_id", "inner")
     return joined.select(
@@ -52,6 +56,7 @@ def enrich(transactions: DataFrame, merchants: DataFrame) -> DataFrame:
         fx.log_amount("amount").alias("log_amount"),
         fx.geo_delta("t_lat", "t_lon", "m_lat", "m_lon").alias("geo_delta"),
         "is_fraud",
+        *keep,
     )
 
 

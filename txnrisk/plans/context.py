@@ -26,7 +26,13 @@ class FleetData:
     as_of: dt.date = schema.DEFAULT_AS_OF
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str, as_of: dt.date = schema.DEFAULT_AS_OF) -> "FleetData":
+    def open(
+        cls, spark: SparkSession, data_dir: str, as_of: dt.date = schema.DEFAULT_AS_OF, store_root: str | None = None
+    ) -> "FleetData":
+        """The tables of ``data_dir``; with ``store_root``, the clean ones come
+        from that store instead of being derived."""
+        if store_root:
+            return cls.from_store(spark, data_dir, store_root)
         return cls(spark, read_raw_tables(spark, data_dir), as_of)
 
     @cached_property
@@ -61,9 +67,9 @@ class FleetData:
 
         data = cls.open(spark, data_dir)
         store = FleetStore(spark, store_root)
-        data.__dict__["vehicles"] = store.read_path("vehicles")
-        data.__dict__["merchants"] = store.read_path("merchants")
-        data.__dict__["transactions"] = store.read_path("transactions")
+        data.__dict__["vehicles"] = store.read("vehicles")
+        data.__dict__["merchants"] = store.read("merchants")
+        data.__dict__["transactions"] = store.read("transactions")
         return data
 
     def labelled_scores(self, scores: DataFrame) -> DataFrame:

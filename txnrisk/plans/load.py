@@ -4,7 +4,7 @@ the clustered payment layout, CSV export, and the post-load sanity reports.
 The full reload validates every constraint before any write and writes the
 three tables only when nothing fails; the quarantining reload writes the
 rows that pass and sets every other raw row aside with its reasons.  Both
-are reruns-safe: they overwrite the stored tables.
+are safe to run again: they replace the stored tables, all in one step.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from txnrisk.operators import quality, reports
 from txnrisk.plans.context import FleetData
 from txnrisk.plans.oracle import with_clean
 from txnrisk.sources import csv as csv_io
-from txnrisk.sources.store import FleetStore
+from txnrisk.sources.store import Change, FleetStore
 
 log = logging.getLogger(__name__)
 
@@ -270,16 +270,21 @@ def _raw_counts(data: FleetData) -> dict[str, int]:
     return out
 
 
-def reload_tables(data: FleetData, store: FleetStore) -> DataFrame:
-    """All-or-nothing reload: validate everything first, then overwrite all
-    three tables, or write nothing when any constraint fails.
+def replace_tables(store: FleetStore, vehicles: DataFrame, merchants: DataFrame, transactions: DataFrame) -> Change:
+    """A change that replaces the three typed tables and forgets what was fed."""
+    change = store.begin()
+    change.overwrite("vehicles", vehicles)
+    change.overwrite("merchants", merchants)
+    change.overwrite("transactions", transactions)
+    for table in ("transactions_feed", "feed_quarantine"):
+        change.tables.pop(table, None)
+    return change
 
-    The three writes are separate Parquet commits; a failure between them
-    leaves the tables out of step until the next successful run, which
-    rewrites all three.
-    """
+
+def reload_tables(data: FleetData, store: FleetStore) -> DataFrame:
+    """All-or-nothing reload: validate everything first, then replace all
+    three tables in one step, or write nothing when any constraint fails."""
     spark = data.spark
-    store.create_tables()
     violations = {
         r["table_name"]: r["n"]
         for r in quality.constraint_violations(data.raw, data.as_of).groupBy("table_name").agg(F.count(F.lit(1)).alias("n")).collect()
@@ -290,9 +295,7 @@ def reload_tables(data: FleetData, store: FleetStore) -> DataFrame:
         renamed_v = data.raw.vehicles.withColumnRenamed("year", "model_year")
         renamed_m = data.raw.merchants.withColumnRenamed("name", "merchant_name")
         txns = data.raw.txns.withColumn("is_fraud", F.coalesce(F.col("is_fraud"), F.lit(False)))
-        store.overwrite("vehicles", renamed_v)
-        store.overwrite("merchants", renamed_m)
-        store.overwrite("transactions", txns)
+        replace_tables(store, renamed_v, renamed_m, txns).commit()
         after = reports.fraud_rate(store.read("transactions")).first()
         log.info("reload wrote %s; fraud rate %s", read, after["fraud_rate"])
     else:
@@ -365,12 +368,10 @@ def quarantine_rows(data: FleetData) -> DataFrame:
 def load_tables_with_quarantine(data: FleetData, store: FleetStore) -> DataFrame:
     """Write the clean tables and the quarantine table; report row counts."""
     spark = data.spark
-    store.create_tables()
-    store.overwrite("vehicles", data.vehicles)
-    store.overwrite("merchants", data.merchants)
-    store.overwrite("transactions", data.transactions)
-    store.write_side_table("quarantine", quarantine_rows(data))
-    quarantined = store.read_side_table("quarantine", QUARANTINE).groupBy("table_name").count().collect()
+    change = replace_tables(store, data.vehicles, data.merchants, data.transactions)
+    change.overwrite("quarantine", quarantine_rows(data))
+    change.commit()
+    quarantined = store.read("quarantine", QUARANTINE).groupBy("table_name").count().collect()
     q = {r["table_name"]: r["count"] for r in quarantined}
     read = _raw_counts(data)
     loaded = {

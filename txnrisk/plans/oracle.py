@@ -6,7 +6,17 @@ returns with its default parameters; the tests run it in DuckDB and
 compare.  These fragments build the clean tables and the enriched view.
 """
 
-CLEAN_CTES = """
+# The enriched view, of a payment t and its merchant m.
+VIEW_COLUMNS = """t.txn_id, t.txn_ts, t.vehicle_id, t.merchant_id, m.merchant_name, m.category, t.channel, t.amount,
+         t.latitude AS t_lat, t.longitude AS t_lon, m.latitude AS m_lat, m.longitude AS m_lon,
+         CAST(extract(hour FROM t.txn_ts) AS INTEGER) AS hour,
+         CAST(extract(dow FROM t.txn_ts) AS INTEGER) AS dow,
+         ln(CAST(t.amount + 1 AS DOUBLE)) AS log_amount,
+         sqrt((t.latitude - m.latitude) * (t.latitude - m.latitude)
+              + (t.longitude - m.longitude) * (t.longitude - m.longitude)) AS geo_delta,
+         t.is_fraud"""
+
+CLEAN_CTES = f"""
 v_one AS (
   SELECT vehicle_id FROM (SELECT DISTINCT * FROM vehicles) GROUP BY vehicle_id HAVING count(*) = 1
 ),
@@ -43,14 +53,7 @@ clean_transactions AS (
     AND t.merchant_id IN (SELECT merchant_id FROM clean_merchants)
 ),
 feature_view AS (
-  SELECT t.txn_id, t.txn_ts, t.vehicle_id, t.merchant_id, m.merchant_name, m.category, t.channel, t.amount,
-         t.latitude AS t_lat, t.longitude AS t_lon, m.latitude AS m_lat, m.longitude AS m_lon,
-         CAST(extract(hour FROM t.txn_ts) AS INTEGER) AS hour,
-         CAST(extract(dow FROM t.txn_ts) AS INTEGER) AS dow,
-         ln(CAST(t.amount + 1 AS DOUBLE)) AS log_amount,
-         sqrt((t.latitude - m.latitude) * (t.latitude - m.latitude)
-              + (t.longitude - m.longitude) * (t.longitude - m.longitude)) AS geo_delta,
-         t.is_fraud
+  SELECT {VIEW_COLUMNS}
   FROM clean_transactions t JOIN clean_merchants m USING (merchant_id)
 )
 """

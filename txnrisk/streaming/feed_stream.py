@@ -1,23 +1,20 @@
 """Continuous ingestion and scoring of the payment feed.
 
 The feed is read with Structured Streaming from a folder of delivered
-Parquet files (oldest first).  Each micro-batch runs, inside
-``foreachBatch``:
+Parquet files.  Each micro-batch runs, inside ``foreachBatch``:
 
-1. the incremental append (:class:`txnrisk.plans.feed.FeedIngestor`):
-   new payments, quarantined lines and processed file copies;
+1. the incremental append (:class:`txnrisk.plans.feed.FeedIngestor`) of new
+   payments to the stored transactions, and of other lines to the quarantine;
 2. scoring of the batch's new payments with the saved model, loaded once
    when the stream starts;
-3. alerts for the payments the model flags;
-4. the running daily totals: the previous batch's totals plus this
-   batch's per-date sums, written as this batch's version of the table.
-
-Every output of a micro-batch is a partition keyed by its batch id and
-written with dynamic partition overwrite.  Structured Streaming replays an
-unfinished batch with the same id after a restart, so the replay recomputes
-and replaces exactly its own partitions: no payment is appended, scored or
-alerted twice, and none is lost.  There is no watermark: a late payment
-adds to its own date however late it arrives.
+3. the daily totals of these payments (:mod:`txnrisk.plans.refresh`).
+
+All of it becomes visible in one step, as one version of the store.  Structured
+Streaming replays an unfinished batch after a restart; if its version was
+written, all its lines are done and the replay adds nothing, and if not, there
+is nothing of it to see.  So no payment is appended, scored or alerted twice,
+and none is lost.  There is no watermark: a late payment adds to its own date
+however late it arrives, and files may come in any order.
 """
 
 from __future__ import annotations
@@ -27,50 +24,18 @@ import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from txnrisk import schema
-from txnrisk.functions.features import txn_date
-from txnrisk.operators import scoring, view
+from txnrisk import schema, session
+from txnrisk.operators import scoring
+from txnrisk.plans import refresh
 from txnrisk.plans.context import FleetData
-from txnrisk.plans.feed import FeedIngestor
+from txnrisk.plans.feed import _INGEST_CTES, _PARSED_CTE, APPENDED, FeedIngestor, load_clean_tables
+from txnrisk.plans.oracle import VIEW_COLUMNS, scores_over, with_clean
 from txnrisk.sources.store import FleetStore
 
 log = logging.getLogger(__name__)
 
-# Tables the service writes, as read back.
-OUTPUTS = {
-    "transactions_feed": T.StructType(schema.TRANSACTIONS.fields + [
-        T.StructField("file_name", T.StringType()),
-        T.StructField("line_no", T.IntegerType()),
-        T.StructField("received_at", T.TimestampNTZType()),
-    ]),
-    "scores": T.StructType([
-        T.StructField("txn_id", T.StringType()),
-        T.StructField("model_id", T.StringType()),
-        T.StructField("proba", T.DoubleType()),
-        T.StructField("pred", T.IntegerType()),
-        T.StructField("received_at", T.TimestampNTZType()),
-    ]),
-    "alerts": T.StructType([
-        T.StructField("txn_id", T.StringType()),
-        T.StructField("txn_ts", T.TimestampNTZType()),
-        T.StructField("received_at", T.TimestampNTZType()),
-        T.StructField("vehicle_id", T.StringType()),
-        T.StructField("merchant_id", T.StringType()),
-        T.StructField("amount", schema.MONEY),
-        T.StructField("proba", T.DoubleType()),
-    ]),
-    "daily_spend": T.StructType([
-        T.StructField("txn_date", T.DateType()),
-        T.StructField("n_rows", T.LongType()),
-        T.StructField("amount_spent", schema.MONEY_SUM),
-        T.StructField("n_flagged", T.LongType()),
-    ]),
-}
-
 
 def feed_source(spark: SparkSession, folder: str, file_glob: str | None = None, files_per_batch: int = 1) -> DataFrame:
     """A stream of feed lines from the Parquet files landing in ``folder``."""
@@ -91,64 +56,17 @@ class FeedStreamService:
     ingestor: FeedIngestor = field(init=False)
 
     def __post_init__(self) -> None:
-        self.ingestor = FeedIngestor(self.store, self.data.vehicles, self.data.merchants, known_keys=self.data.raw.txns)
-
-    # -- one micro-batch
+        vehicles, merchants = self.store.read("vehicles"), self.store.read("merchants")
+        self.ingestor = FeedIngestor(self.store, vehicles, merchants, known_keys=self.data.raw.txns)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        appended = self.ingestor.ingest(batch, batch_id)
-        enriched = view.enrich(appended.drop("batch_id", "file_name", "line_no"), self.data.merchants)
-        keep = ["txn_ts", "vehicle_id", "merchant_id", "amount"]
-        scored = scoring.score(enriched, self.model, self.threshold, keep=keep).join(
-            appended.select("txn_id", "received_at"), "txn_id"
-        )
-        tag = F.lit(batch_id).cast("long").alias("batch_id")
-        self._write("scores", scored.select("txn_id", "model_id", "proba", "pred", "received_at", tag))
-        alerts = scored.where(F.col("pred") == 1).select(
-            "txn_id", "txn_ts", "received_at", "vehicle_id", "merchant_id", "amount", "proba", tag
-        )
-        self._write("alerts", alerts)
-        partial = scored.groupBy(txn_date("txn_ts").alias("txn_date")).agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.sum("amount").alias("amount_spent"),
-            F.sum("pred").alias("n_flagged"),
-        )
-        self.publish_daily(partial, batch_id)
+        """One micro-batch."""
+        change = self.store.begin()
+        if self.ingestor.stage(change, batch):
+            refresh.score_stored(change, self.model, self.threshold, "transactions_feed")
+            change.commit()
         log.info("feed micro-batch %s done", batch_id)
 
-    def publish_daily(self, partial: DataFrame, batch_id: int) -> None:
-        """Write this batch's version of the running daily totals: the latest
-        earlier version plus the batch's per-date sums.  Each version has one
-        row per date, so a batch reads and writes a small table; a replayed
-        batch recomputes the same version from the same predecessor."""
-        previous = self._totals_before(batch_id)
-        merged = (previous.unionByName(partial.select(*OUTPUTS["daily_spend"].fieldNames())) if previous is not None
-                  else partial)
-        totals = merged.groupBy("txn_date").agg(
-            F.sum("n_rows").cast("bigint").alias("n_rows"),
-            F.sum("amount_spent").cast(schema.MONEY_SUM).alias("amount_spent"),
-            F.sum("n_flagged").cast("bigint").alias("n_flagged"),
-        )
-        self._write("daily_spend", totals.select("*", F.lit(batch_id).cast("long").alias("batch_id")))
-
-    def _totals_before(self, batch_id: int) -> DataFrame | None:
-        path = self.store.path("daily_spend")
-        if not _exists(self.spark, path):
-            return None
-        versions = self.spark.read.schema(DAILY_VERSIONS).parquet(path)
-        last = versions.where(F.col("batch_id") < F.lit(batch_id)).agg(F.max("batch_id").alias("m")).first()["m"]
-        if last is None:
-            return None
-        return versions.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
-
-    def _write(self, table: str, df: DataFrame) -> None:
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self.store.path(table))
-        )
-
     @property
     def spark(self) -> SparkSession:
         return self.data.spark
@@ -172,37 +90,20 @@ class FeedStreamService:
     # -- results
 
     def appended(self) -> DataFrame:
-        return self._read("transactions_feed")
+        return self.store.read("transactions_feed", APPENDED)
 
     def scores(self) -> DataFrame:
-        return self._read("scores")
+        return self._scored().select("txn_id", "model_id", "proba", "pred", "received_at")
 
     def alerts(self) -> DataFrame:
-        return self._read("alerts")
+        return self._scored().where("pred = 1").select("txn_id", "txn_ts", "received_at", "vehicle_id", "merchant_id", "amount", "proba")
 
     def daily_spend(self) -> DataFrame:
-        """The latest published version of the running daily totals."""
-        path = self.store.path("daily_spend")
-        if not _exists(self.spark, path):
-            return self.spark.createDataFrame([], OUTPUTS["daily_spend"])
-        versions = self.spark.read.schema(DAILY_VERSIONS).parquet(path)
-        last = versions.agg(F.max("batch_id").alias("m")).first()["m"]
-        return versions.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
-
-    def _read(self, table: str) -> DataFrame:
-        path = self.store.path(table)
-        if not _exists(self.spark, path):
-            return self.spark.createDataFrame([], OUTPUTS[table])
-        return self.spark.read.schema(OUTPUTS[table]).parquet(path).select(*OUTPUTS[table].fieldNames())
-
+        """Running totals of the fed payments."""
+        return refresh.daily_totals(self.store, "transactions_feed").select("txn_date", "n_rows", "amount_spent", "n_flagged")
 
-DAILY_VERSIONS = T.StructType(OUTPUTS["daily_spend"].fields + [T.StructField("batch_id", T.LongType())])
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    def _scored(self) -> DataFrame:
+        return refresh.scored_payments(self.store, "transactions_feed")
 
 
 def _is_folder(spark: SparkSession, path: str) -> bool:
@@ -211,15 +112,15 @@ def _is_folder(spark: SparkSession, path: str) -> bool:
 
 
 def prepared_service(spark: SparkSession, data_dir: str, store_root: str, threshold: float = 0.5) -> FeedStreamService:
-    """A service over a store loaded with the clean tables of ``data_dir``."""
+    """A service over a store with the clean tables of ``data_dir``; a store
+    that has tables already goes on with them."""
     data = FleetData.open(spark, data_dir)
     store = FleetStore(spark, store_root)
-    store.create_tables()
-    store.overwrite("vehicles", data.vehicles)
-    store.overwrite("merchants", data.merchants)
-    store.overwrite("transactions", data.transactions)
-    model = scoring.load_model(data.raw.score_model)
-    return FeedStreamService(data, store, model, threshold)
+    change = store.begin()
+    load_clean_tables(data, change)
+    if change.tables != change.base.tables:
+        change.commit()
+    return FeedStreamService(data, store, scoring.load_model(data.raw.score_model), threshold)
 
 
 def run_feed_stream(spark: SparkSession, data_dir: str, work_dir: str, feed_folder: str | None = None,
@@ -240,8 +141,6 @@ def run_feed_stream(spark: SparkSession, data_dir: str, work_dir: str, feed_fold
 
 
 def _run(spark: SparkSession, data_dir: str) -> FeedStreamService:
-    from txnrisk import session
-
     return run_feed_stream(spark, data_dir, session.new_work_dir(spark, "feed-stream"))
 
 
@@ -265,24 +164,12 @@ def stream_flagged_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir).alerts()
 
 
-_APPENDED_VIEW = """
-appended_view AS (
-  SELECT a.txn_id, a.txn_ts, a.vehicle_id, a.merchant_id, m.merchant_name, m.category, a.channel, a.amount,
-         a.latitude AS t_lat, a.longitude AS t_lon, m.latitude AS m_lat, m.longitude AS m_lon,
-         CAST(extract(hour FROM a.txn_ts) AS INTEGER) AS hour, CAST(extract(dow FROM a.txn_ts) AS INTEGER) AS dow,
-         ln(CAST(a.amount + 1 AS DOUBLE)) AS log_amount,
-         sqrt((a.latitude - m.latitude) * (a.latitude - m.latitude)
-              + (a.longitude - m.longitude) * (a.longitude - m.longitude)) AS geo_delta,
-         a.received_at
-  FROM appended a JOIN clean_merchants m USING (merchant_id)
-)
+_APPENDED_VIEW = f"""
+appended_view AS (SELECT {VIEW_COLUMNS}, t.received_at FROM appended t JOIN clean_merchants m USING (merchant_id))
 """
 
 
 def _stream_sql(body: str) -> str:
-    from txnrisk.plans.feed import _INGEST_CTES, _PARSED_CTE
-    from txnrisk.plans.oracle import scores_over, with_clean
-
     return with_clean(body, _PARSED_CTE, _INGEST_CTES, _APPENDED_VIEW, scores_over("appended_view"))
 
 
