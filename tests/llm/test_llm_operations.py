@@ -47,8 +47,11 @@ def empty(spark):
 def test_encoder_equals_the_library():
     texts = [x[1] or "" for x in corpus()] + ["a  b", " a b ", "it's 5'5 x²5.", "foo.\nBar \n baz", "x.\n\nY", "a \x1cb \xa0 c", "<|endoftext|> x"]
     texts += ["ANKARA BELEDİYESİ.", "x \u0958, \u09dc! \u09df?"]  # letters that normalizing turns into a letter and a mark
-    for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
-        encoder = TextEncoder(tokenizer_path(name))
+    texts += ["it's. 'S x's, DON'T", "a.) b.; (c) d\n\n e\n f \ng", "\u0301a e\u0301. \u0130 \u00d7 \u00df? A\u030a", " lead trail ", "\n", "x\n", "..\n..", "12.5, 3 4\t5"]
+    draw = random.Random(9)
+    texts += ["".join(draw.choices("aBé .,'\n\t-1ß\u0301\u00a0", k=40)) for _ in range(2000)]
+    for name, held in (("word_bpe_49k.json", 300_000), ("byte_bpe_50k.json", 300_000), ("byte_bpe_50k.json", 3)):
+        encoder = TextEncoder(tokenizer_path(name), held)
         plain = [encoder.tokenizer.encode(x, add_special_tokens=False).ids for x in texts]
         assert [x.tolist() for x in encoder.encode_batch(texts)] == plain
         assert [x.tolist() for x in encoder.encode_batch(texts)] == plain  # now from memory
@@ -121,6 +124,13 @@ def test_packing_places_every_token_once(docs, empty):
     assert packing.pack_documents(empty, path, 2).count() == 0
 
 
+def test_short_documents_fill_their_sequences(spark):
+    rows = [(i, " ".join(WORDS[i % 5 : i % 5 + 3])) for i in range(3000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    pieces = packing.pack_documents(table, tokenizer_path("word_bpe_49k.json"), 2, max_tokens=1024).collect()
+    assert sum(x.length for x in pieces) > 0.95 * 1024 * (len({x.sequence_id for x in pieces}) - 1)
+
+
 def test_token_files_round_trip(spark, docs, empty, tmp_path):
     path = tokenizer_path("byte_bpe_50k.json")
     token_files.write_token_files(docs, str(tmp_path / "a"), path, 0, shards=4)

@@ -1,50 +1,34 @@
 """Token ids of whole texts, with the work on repeated words done once.
 
-A byte-pair tokenizer never merges across the boundary between a visible
-character and a single space that stands before another visible character.
-So a text can be cut there, and every piece can be encoded by itself and
-remembered; running text consists mostly of words seen before.  Pieces not
-seen before are cut once more at single line breaks and between a letter or
-digit and closing punctuation, where the tokenizers' split patterns always end
-a token, so that ``word``, ``word,`` and ``word.`` share their work.
+The split patterns of byte-pair tokenizers end a token after a word that is
+followed by white space or punctuation, after punctuation followed by white
+space, and before a single space between visible characters.  So a text can be
+cut there, and every piece can be encoded by itself and remembered; running text
+consists mostly of words seen before.
 """
 
 from __future__ import annotations
 
 import os
 import re
-import unicodedata
+from array import array
 from collections.abc import Sequence
 
 import numpy as np
 
-_SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-# Signs that a space of the text touches other white space.
-_WIDE = ("  ", " \n", "\n ", "\t", "\r")
-_EDGE = re.compile(r"^ | $|[\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
-_CLOSING = ".,!?;:*$%&"
+# Letters that are letters in every version of Unicode and that normalizing and
+# lower-casing leave single letters.
+_LETTER = "[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]"
+_PIECES = re.compile(
+    rf" ?{_LETTER}++(?=[ \n.,!?;:]|\Z)"  # a word
+    r"|[.,!?;:]++(?=[ \n]|\Z)"  # closing punctuation
+    r"|\n(?=\S)"  # a single line break
+    r"|\s*+\S*+(?:(?! \S)\s++\S*+)*+"  # anything else, up to a single space
+)
 
 
-def _stays_alnum(char: str) -> bool:
-    """Whether a character is only letters or digits after a tokenizer has
-    normalized and lower-cased it.  Some letters become a letter and a combining
-    mark, which split patterns join with the punctuation after it."""
-    return unicodedata.normalize("NFC", char).lower().isalnum()
-
-
-def _cut(piece: str) -> tuple[str, ...]:
-    """A piece, led by its space, cut where every supported tokenizer ends a
-    token anyway."""
-    if "\n" in piece:
-        lines = piece.split("\n")
-        if all(x and not x[0].isspace() and not x[-1].isspace() for x in lines):
-            first, *more = (_cut(x) for x in lines)
-            return first + tuple(x for parts in more for x in ("\n", parts[0][1:], *parts[1:]))
-        return (" " + piece,)
-    core = piece.rstrip(_CLOSING)
-    if core and len(core) < len(piece) and _stays_alnum(core[-1]):
-        return " " + core, piece[len(core) :]
-    return (" " + piece,)
+# Texts are taken a few at a time, while their pieces are in the processor's cache.
+AT_ONCE = 20
 
 
 class TextEncoder:
@@ -52,8 +36,8 @@ class TextEncoder:
 
     The result equals ``encode(text, add_special_tokens=False).ids`` with
     special tokens' strings read as ordinary text.  ``dtype`` is the smallest
-    unsigned type that holds every id.  At most ``max_pieces`` words and as
-    many parts of words are remembered; beyond that the memory starts afresh.
+    unsigned type that holds every id.  ``max_pieces`` pieces of text are
+    remembered, and as many older ones, of which those that occur again stay.
     """
 
     def __init__(self, path: str, max_pieces: int = 300_000):
@@ -64,9 +48,13 @@ class TextEncoder:
         self.tokenizer.encode_special_tokens = True
         size = self.tokenizer.get_vocab_size(with_added_tokens=True)
         self.dtype = np.dtype("<u2") if size <= 1 << 16 else np.dtype("<u4")
+        # A tokenizer that ignores case gets A-Z in lower case, so that more words
+        # are known ones.
+        same = self.tokenizer.encode("A", add_special_tokens=False).ids == self.tokenizer.encode("a", add_special_tokens=False).ids
+        self.folded = (lambda text: text.encode().lower().decode()) if same else str
         self.max_pieces = max_pieces
-        self.parts: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def token_bytes(self) -> np.ndarray:
         """How many bytes of text each id of a byte-level tokenizer covers."""
@@ -76,47 +64,31 @@ class TextEncoder:
             widths[i] = len(token)  # these vocabularies spell each byte as one character
         return widths
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, self.dtype).tobytes() for x in found]
-
-    def _learn(self, pieces: set[str]) -> None:
-        """Encode and remember pieces that follow a single space."""
-        if len(self.parts) > self.max_pieces:
-            self.parts = {}
-        if len(self.words) > self.max_pieces:
-            self.words = {}
-        parts, words = self.parts, self.words
-        cuts = [_cut(piece) for piece in pieces]
-        new = list({x for cut in cuts for x in cut if x not in parts})
-        parts.update(zip(new, self._ids(new)))
-        for piece, cut in zip(pieces, cuts):
-            words[piece] = parts[cut[0]] if len(cut) == 1 else b"".join([parts[x] for x in cut])
-
     def encode_batch(self, texts: Sequence[str]) -> list[np.ndarray]:
         """The ids of every text, whole."""
-        known, firsts, pieces, ids, unseen = self.words.get, [], [], [], set()
-        for text in texts:
-            first, *rest = text.split(" ")
-            if any(map(text.__contains__, _WIDE)) or _EDGE.search(text):
-                first, *rest = _SINGLE_SPACE.split(text)
-            found = list(map(known, rest))
-            if None in found:
-                unseen.update([x for x, y in zip(rest, found) if y is None])
-            firsts.append(first)
-            pieces.append(rest)
-            ids.append(found)
-        fresh = {}
-        if unseen:
-            self._learn(unseen)
-            fresh = {x: self.words[x] for x in unseen}
         out = []
-        for head, rest, found in zip(self._ids(firsts), pieces, ids):
-            if None in found:
-                found = [fresh[x] if y is None else y for x, y in zip(rest, found)]
-            out.append(np.frombuffer(head + b"".join(found), self.dtype))
+        for at in range(0, len(texts), AT_ONCE):
+            out += self._encode(texts[at : at + AT_ONCE])
         return out
 
+    def _encode(self, texts: Sequence[str]) -> list[np.ndarray]:
+        known = self.known
+        pieces = [_PIECES.findall(self.folded(text)) for text in texts]
+        ids = [list(map(known.get, own)) for own in pieces]
+        gaps = [[i for i, x in enumerate(found) if x is None] if None in found else () for found in ids]
+        unseen = {own[i] for own, at in zip(pieces, gaps) for i in at}
+        fresh = {x: self.older[x] for x in unseen if x in self.older}
+        new = list(unseen.difference(fresh))
+        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        fresh.update((x, array(self.dtype.char, y.ids).tobytes()) for x, y in zip(new, encoded))
+        for own, found, at in zip(pieces, ids, gaps):
+            for i in at:
+                found[i] = fresh[own[i]]
+        known.update(fresh)
+        if len(known) > self.max_pieces:
+            self.known, self.older = {}, known
+        return [np.frombuffer(b"".join(found), self.dtype) for found in ids]
+
 
 _ENCODERS: dict[str, TextEncoder] = {}
 

@@ -84,7 +84,7 @@ def pack_documents(
     tokenizer_file: str,
     end_id: int,
     max_tokens: int = 4096,
-    max_segments: int = 256,
+    max_segments: int = 4096,
     max_loss: int = 4096,
     cut: bool = True,
     id_col: str = "doc_id",
