@@ -16,15 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.llm.passages import BYTE_VALUES, SubstringHashes, batches_of_text, exchange_size, packed, placed_texts, unpacked
-from txnrisk.llm.tables import read_table
+from txnrisk.llm.tables import given, read_table
 
 # A cut depends on this many bytes before it, and occurs at one in 2**CUT_BITS.
 GEAR_BYTES, CUT_BITS = 16, 5
 
 
-def chunks(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Owner, start, end and digest of all chunks; positions count from the
-    start of the first text.  Cuts never split a UTF-8 character."""
+def chunks(texts: list[bytes], min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Owner, start, end and digest of every two neighbouring chunks, and of
+    single ones of ``min_bytes`` or more; positions count from the start of the
+    first text.  Cuts never split a UTF-8 character."""
     data = np.frombuffer(b"".join(texts), np.uint8)
     if not len(data):
         return (np.empty(0, np.int64),) * 3 + (np.empty(0, np.uint64),)
@@ -38,16 +39,27 @@ def chunks(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     edges = np.concatenate([[0], np.cumsum([len(x) for x in texts])])
     ends = np.union1d(np.flatnonzero((top == 0) & whole) + 1, edges[1:][np.diff(edges) > 0])
     starts = np.concatenate([[0], ends[:-1]])
-    return np.searchsorted(edges, starts, "right") - 1, starts, ends, SubstringHashes(data)(starts, ends)
+    owner = np.searchsorted(edges, starts, "right") - 1
+    pair, long = np.flatnonzero(owner[1:] == owner[:-1]), np.flatnonzero(ends - starts >= min_bytes)
+    owner, starts, ends = np.append(owner[pair], owner[long]), np.append(starts[pair], starts[long]), np.append(ends[pair + 1], ends[long])
+    return owner, starts, ends, SubstringHashes(data)(starts, ends)
+
+
+def joined(start: np.ndarray, end: np.ndarray) -> list[tuple[int, int]]:
+    """The stretches that overlapping spans cover together."""
+    order = np.argsort(start, kind="stable")
+    start, end = start[order], np.maximum.accumulate(end[order])
+    first = np.flatnonzero(np.concatenate([[True], start[1:] >= end[:-1]])) if len(start) else np.empty(0, int)
+    return [(int(start[a]), int(end[b - 1])) for a, b in zip(first, [*first[1:], len(start)])]
 
 
 def drop_repeated_chunks(docs: DataFrame, min_bytes: int = 128, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: its id, ``n_bytes``, ``removed`` (start and end
     bytes of the runs taken out) and ``kept_text``.
 
-    A run of neighbouring chunks goes if every chunk also occurs in a document
-    with a smaller id and the run has at least ``min_bytes``; shorter runs are
-    everyday phrases.  A null text stays null with nothing removed.  Rows with
+    A run of neighbouring chunks goes if every two next to each other also stand
+    so in a document with a smaller id and the run has at least ``min_bytes``;
+    shorter runs are everyday phrases.  A null text stays null with nothing removed.  Rows with
     the same id do not count as each other's repeats.
     """
     places = exchange_size(docs)
@@ -57,7 +69,7 @@ def drop_repeated_chunks(docs: DataFrame, min_bytes: int = 128, id_col: str = "d
         for batch in batches:
             docs, homes = batch["doc"].to_numpy(), batch["place"].to_numpy()
             for at, held in batches_of_text(batch["text"]):
-                owner, _, _, key = chunks(held)
+                owner, _, _, key = chunks(held, min_bytes)
                 doc, home = docs[at + owner], homes[at + owner]
                 order = np.lexsort((doc, key))
                 key, doc, home = key[order], doc[order], home[order]
@@ -86,11 +98,10 @@ def drop_repeated_chunks(docs: DataFrame, min_bytes: int = 128, id_col: str = "d
         out = []
         for i, text in zip(texts["doc"].to_pylist(), texts["text"].to_pylist()):
             data = (text or "").encode()
-            _, start, end, own = chunks([data])
+            _, start, end, own = chunks([data], min_bytes)
             a, b = np.searchsorted(doc, (i, i + 1))
-            flags = np.concatenate([[0], np.isin(own, key[a:b]).astype(np.int8), [0]])
-            first, last = np.flatnonzero(np.diff(flags) == 1), np.flatnonzero(np.diff(flags) == -1) - 1
-            runs = [(int(start[x]), int(end[y])) for x, y in zip(first, last) if end[y] - start[x] >= min_bytes]
+            known = np.isin(own, key[a:b])
+            runs = [(x, y) for x, y in joined(start[known], end[known]) if y - x >= min_bytes]
             bounds = [0, *(x for run in runs for x in run), len(data)]
             kept = b"".join(data[x:y] for x, y in zip(bounds[::2], bounds[1::2])).decode()
             out.append({"doc": i, "n_bytes": len(data), "removed": [{"start": x, "end": y} for x, y in runs], "kept_text": None if text is None else kept})
@@ -102,7 +113,7 @@ def drop_repeated_chunks(docs: DataFrame, min_bytes: int = 128, id_col: str = "d
     result = texts.groupBy("place").cogroup(found.groupBy("place")).applyInArrow(
         apply, "doc long, n_bytes long, removed array<struct<start:long,end:long>>, kept_text string"
     )
-    return result.withColumnRenamed("doc", id_col)
+    return result.withColumn("doc", given("doc")).withColumnRenamed("doc", id_col)
 
 
 def repeated_chunks(spark: SparkSession, sf_dir: str) -> DataFrame:

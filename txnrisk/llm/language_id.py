@@ -23,7 +23,8 @@ GRAM = 4
 SLOTS_LOG2 = 20
 HASHES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 # Texts are read in stretches of this many characters, which bounds memory.
-STRETCH = 1_000_000
+STRETCH = 100_000
+BATCH = 500
 
 
 def _letter_table() -> np.ndarray:
@@ -148,8 +149,7 @@ def fit_languages(
 
 
 def classify(model: LanguageFilter, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
-    """Language and score of every whole text, read in stretches of a million
-    characters.
+    """Language and score of every whole text, read in stretches.
 
     The score is the winner's part of the sum of all corrected counts.  A text
     that is null or has no letter is ``und`` with score 0.  A text with letters
@@ -182,8 +182,10 @@ def predict_languages(docs: DataFrame, model: LanguageFilter, text_col: str = "t
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, score = classify(shared.value, batch["text"].to_pylist())
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(names, pa.string()), pa.array(score, pa.float64())], [id_col, "lang_pred", "score"])
+            for at in range(0, batch.num_rows, BATCH):
+                part = batch.slice(at, BATCH)
+                names, score = classify(shared.value, part["text"].to_pylist())
+                yield pa.RecordBatch.from_arrays([part["id"], pa.array(names, pa.string()), pa.array(score, pa.float64())], [id_col, "lang_pred", "score"])
 
     id_type = docs.schema[id_col].dataType.simpleString()
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(run, f"`{id_col}` {id_type}, lang_pred string, score double")
@@ -195,12 +197,15 @@ def keep_known_languages(docs: DataFrame, model: LanguageFilter, min_score: floa
     Texts without letters go, and texts that score less than ``min_score``."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            names, score = classify(shared.value, batch[text_col].to_pylist())
-            yield batch.filter(pa.array((np.array(names) != UNDETERMINED) & (score >= min_score), pa.bool_()))
+    @F.arrow_udf("boolean")
+    def known(texts: pa.Array) -> pa.Array:
+        kept = []
+        for at in range(0, len(texts), BATCH):
+            names, score = classify(shared.value, texts.slice(at, BATCH).to_pylist())
+            kept.append((np.array(names) != UNDETERMINED) & (score >= min_score))
+        return pa.array(np.concatenate(kept) if kept else [], pa.bool_())
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.where(known(F.col(text_col)))
 
 
 def held_out(doc_id: Column, folds: int = 5) -> Column:

@@ -71,6 +71,7 @@ def mix_sources(docs: DataFrame, size: str, max_repeat: float = MAX_REPEAT, seed
     offset = (F.pmod(F.xxhash64(F.lit(seed), F.coalesce("source", F.lit(""))), F.lit(1 << 30)) / float(1 << 30)).cast("double")
 
     band, slice_, cell, key = (free_name(docs, x) for x in ("band", "slice", "cell_start", "mixed_source"))
+    in_band, in_slice, per_word, from_ = (free_name(docs, x) for x in ("in_band", "in_slice", "rate", "offset"))
     placed = docs.withColumns(
         {
             band: F.floor(F.log2(own_size + F.lit(1)) * 16).cast("int"),
@@ -80,18 +81,18 @@ def mix_sources(docs: DataFrame, size: str, max_repeat: float = MAX_REPEAT, seed
     cells = placed.groupBy(source_col, band, slice_).count()
     in_order = Window.partitionBy(source_col).orderBy(band, slice_).rowsBetween(Window.unboundedPreceding, -1)
     starts = cells.select(
-        F.col(source_col).alias(key), F.col(band).alias("_b"), F.col(slice_).alias("_s"), F.coalesce(F.sum("count").over(in_order), F.lit(0)).alias(cell)
+        F.col(source_col).alias(key), F.col(band).alias(in_band), F.col(slice_).alias(in_slice), F.coalesce(F.sum("count").over(in_order), F.lit(0)).alias(cell)
     )
-    plan = starts.join(targets.select(F.col("source"), "source_size", "target", rate.alias("_rate"), offset.alias("_offset")), F.col(key).eqNullSafe(F.col("source"))).drop("source")
+    plan = starts.join(targets.select(F.col("source"), "source_size", "target", rate.alias(per_word), offset.alias(from_)), F.col(key).eqNullSafe(F.col("source"))).drop("source")
 
     within = Window.partitionBy(source_col, band, slice_).orderBy(own_size, id_col)
     place = free_name(docs, "place")
     numbered = placed.withColumn(place, F.row_number().over(within))
     joined = numbered.join(
-        plan, numbered[source_col].eqNullSafe(plan[key]) & (numbered[band] == plan["_b"]) & (numbered[slice_] == plan["_s"])
+        plan, numbered[source_col].eqNullSafe(plan[key]) & (numbered[band] == plan[in_band]) & (numbered[slice_] == plan[in_slice])
     )
-    end = F.col("_offset") + (F.col(cell) + F.col(place)) * F.col("_rate")
-    start = F.col("_offset") + (F.col(cell) + F.col(place) - 1) * F.col("_rate")
+    end = F.col(from_) + (F.col(cell) + F.col(place)) * F.col(per_word)
+    start = F.col(from_) + (F.col(cell) + F.col(place) - 1) * F.col(per_word)
     return joined.select(*[numbered[c] for c in docs.columns], (F.floor(end) - F.floor(start)).cast("long").alias("copies"), "source_size", "target")
 
 

@@ -15,6 +15,7 @@ no n-gram at all) than that can do without these: a rarer one remains.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 from functools import lru_cache
@@ -27,7 +28,7 @@ from xxhash import xxh3_64_intdigest
 
 from txnrisk.llm.components import components
 from txnrisk.llm.passages import SLICE, SubstringHashes, batches_of_text, exchange_size, mixed, packed, unpacked
-from txnrisk.llm.tables import read_table, saved
+from txnrisk.llm.tables import given, numbered, read_table, saved
 
 GROUPS = 64
 FANOUT = 32
@@ -174,10 +175,11 @@ def join_ngrams(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
     Two documents link if ``percent`` hundredths of their distinct
     ``words``-word sequences are common to both.  A text without words (or
     null) has no n-grams and links with nothing.  Rows with the same id are
-    returned each, with the component of any of them.
+    returned each, with the component of any of them.  Rows without an id are
+    taken for one with the smallest id; their component may be null.
     """
     places = exchange_size(docs)
-    texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
+    texts = docs.select(numbered(id_col).alias("doc"), F.col(text_col).alias("text"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -218,7 +220,7 @@ def join_ngrams(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
     asked = distinct.select("doc", "keys").mapInArrow(ask, "part int, key binary, doc binary")
     met = saved(asked.groupBy("part").applyInArrow(meet, "a long, b long, crowded boolean"), "ngram-parts")
     crowded = met.where("crowded").select(F.col("a").alias("doc"), F.col("b").alias("key"), F.col("b").bitwiseAND(int(TAG_BITS)).alias("tag"))
-    tags = [t for t in range(int(TAG_BITS)) if _class_start(t, percent) < 1 << 31]
+    tags = list(itertools.takewhile(lambda t: _class_start(t, percent) < 1 << 31, range(int(TAG_BITS))))
     equal = F.get(F.array(*[F.lit(split_of(t, percent)[1]) for t in tags]), F.col("tag").cast("int"))
     needed = crowded.groupBy("doc", "tag").count().where(F.col("count") >= equal).select("doc", "tag")
     crowded = saved(crowded.join(needed, ["doc", "tag"]).select("doc", "key"), "ngram-crowds")
@@ -264,7 +266,8 @@ def join_ngrams(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
     links = dealt.join(texts.hint("merge"), "doc").repartition(places, *cell).groupBy(*cell).applyInArrow(link, "a long, b long")
     linked = components(links).select(F.col("node").alias("first"), "component")
     result = classes.join(linked, "first", "left")
-    return result.select(F.col("doc").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "first").alias("component_id"))
+    result = result.withColumn("component_id", F.coalesce("component", "first"))
+    return result.select(given("doc").alias(id_col), F.col("n").alias("n_shingles"), given("component_id").alias("component_id"))
 
 
 def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:

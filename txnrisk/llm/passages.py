@@ -13,9 +13,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.llm.tables import numbered
+
 SLICE = 1 << 20
 # Random odd factor of the polynomial hash, and random values of the 256 bytes.
 _FACTOR = 0x9E3779B97F4A7C15
@@ -94,5 +96,5 @@ def exchange_size(df: DataFrame) -> int:
 def placed_texts(docs: DataFrame, places: int, id_col: str, text_col: str) -> DataFrame:
     """(doc, place, text): every document has a place where its findings meet
     its text."""
-    doc: Column = F.col(id_col).cast("long")
+    doc = numbered(id_col)
     return docs.select(doc.alias("doc"), F.pmod(F.xxhash64(doc), F.lit(places)).cast("int").alias("place"), F.col(text_col).alias("text"))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.llm.passages import SLICE, SubstringHashes, batches_of_text, exchange_size, packed, placed_texts, unpacked
 from txnrisk.llm.suffix_groups import suffix_array
-from txnrisk.llm.tables import read_table, saved
+from txnrisk.llm.tables import given, read_table, saved
 
 LENGTH = 50
 KGRAM = 20
@@ -309,7 +309,7 @@ def drop_repeated_strings(docs: DataFrame, length: int = LENGTH, as_text: bool =
     result = texts.join(findings, "doc", "left").select("doc", "text", "key", "window").mapInArrow(
         apply, f"doc long, n_bytes long, removed array<struct<start:long,end:long>>, kept {'string' if as_text else 'binary'}"
     )
-    return result.withColumnRenamed("doc", id_col)
+    return result.withColumn("doc", given("doc")).withColumnRenamed("doc", id_col)
 
 
 def hash_of(piece: bytes) -> int:

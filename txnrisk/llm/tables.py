@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txnrisk.session import new_work_dir
 
@@ -23,6 +24,21 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+# Stands for a null document id where ids are numbers.
+NO_ID = -(1 << 63)
+
+
+def numbered(id_col: str) -> Column:
+    """An integer id, with a null one as the smallest number of all: documents
+    without an id are taken for one that comes before all others."""
+    return F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID))
+
+
+def given(number: str) -> Column:
+    """The id that :func:`numbered` made a number of."""
+    return F.nullif(F.col(number), F.lit(NO_ID))
+
+
 def free_name(df: DataFrame, wanted: str) -> str:
     """``wanted``, with underscores added until no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.llm.encoding import text_encoder, tokenizer_path
-from txnrisk.llm.tables import read_table
+from txnrisk.llm.tables import given, numbered, read_table
 from txnrisk.session import new_work_dir
 
 BATCH = 500
@@ -41,7 +41,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     """Encode every text, end it with ``end_id`` and write the files in
     ascending order of the integer ``id_col``.
 
-    A null text is empty.  Rows with the same id stand next to each other.  A
+    A null text is empty; rows without an id come first.  Rows with the same id stand next to each other.  A
     task writes under a name of its own and renames the finished files, so a
     task that runs again leaves the same shard.  An empty table gives a data
     set without shards.
@@ -80,7 +80,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         )
 
     ordered = (
-        docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+        docs.select(numbered(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
         .repartitionByRange(count, "id")
         .sortWithinPartitions("id")
     )
@@ -117,7 +117,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     shards = spark.read.parquet(f"{folder}/shards")
     spread = shards.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "shard")
-    return spread.mapInArrow(read, "doc_id long, start long, ids binary")
+    return spread.mapInArrow(read, "doc_id long, start long, ids binary").withColumn("doc_id", given("doc_id"))
 
 
 def token_file_index(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

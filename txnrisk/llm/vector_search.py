@@ -41,8 +41,10 @@ def search_blocks(vectors: DataFrame, is_query: Column, k: int, index: Callable[
     """The ``k`` best vectors of every query: query_id, rank, vec_id, score.
 
     ``vectors`` has columns id and v, all of one length.  A query's own id is
-    no candidate.  Ties go to the smaller id.
+    no candidate.  Ties go to the smaller id.  Rows with the same id count as
+    one, the one whose vector is first in order.
     """
+    vectors = vectors.groupBy("id").agg(F.min("v").alias("v"))
     count = vectors.agg(F.count("*").alias("n"), F.sum(is_query.cast("long")).alias("q")).first()
     blocks, query_blocks = -(-count.n // block) or 1, -(-(count.q or 0) // query_block) or 1
     deal = lambda n, seed: F.pmod(F.xxhash64(F.lit(seed), F.col("id")), F.lit(n)).cast("int")
