@@ -9,8 +9,8 @@ A tree serves one page of documents, and no link may cross pages.  Two linked
 sets of known sizes differ in at most d n-grams.  Split into more than d parts
 by hash, they have equal parts, so documents that share a part (and documents
 connected through such) belong to one page.  Two linked sets have several equal
-parts, so a document with fewer common parts (a phrase that many texts have, or
-no n-gram at all) than that can do without these: a rarer one remains.
+parts, so a document can do without its most common parts (a phrase that many
+texts have, or no n-gram at all), all but one of that number: a rarer one remains.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -222,8 +222,12 @@ def join_ngrams(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
     crowded = met.where("crowded").select(F.col("a").alias("doc"), F.col("b").alias("key"), F.col("b").bitwiseAND(int(TAG_BITS)).alias("tag"))
     tags = list(itertools.takewhile(lambda t: _class_start(t, percent) < 1 << 31, range(int(TAG_BITS))))
     equal = F.get(F.array(*[F.lit(split_of(t, percent)[1]) for t in tags]), F.col("tag").cast("int"))
-    needed = crowded.groupBy("doc", "tag").count().where(F.col("count") >= equal).select("doc", "tag")
-    crowded = saved(crowded.join(needed, ["doc", "tag"]).select("doc", "key"), "ngram-crowds")
+    # Of the parts that two linked sets share, the rarest is not among the most
+    # frequent ones of either that they can do without.
+    common = crowded.groupBy("key").agg(F.count("*").alias("docs"))
+    rank = F.row_number().over(Window.partitionBy("doc", "tag").orderBy(F.desc("docs"), "key"))
+    ranked = crowded.join(common, "key").withColumn("rank", rank)
+    crowded = saved(ranked.where(F.col("rank") >= equal).select("doc", "key"), "ngram-crowds")
     first = crowded.groupBy("key").agg(F.min("doc").alias("b"))
     more = crowded.join(first, "key").select(F.col("doc").alias("a"), "b")
 
