@@ -8,7 +8,7 @@ plans each job as one query over the Parquet scans.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,13 +60,15 @@ class FleetData:
 
     @classmethod
     def from_store(cls, spark: SparkSession, data_dir: str, store_root: str) -> "FleetData":
-        """Use the clean tables a load wrote to ``store_root`` (the model and
-        feed still come from ``data_dir``).  Stored tables are already clean,
+        """Use the clean tables a load wrote to ``store_root`` and its current
+        model, if one was published (the feed still comes from ``data_dir``).  Stored tables are already clean,
         so filters of later jobs reach their Parquet scans."""
         from txnrisk.sources.store import FleetStore
 
         data = cls.open(spark, data_dir)
         store = FleetStore(spark, store_root)
+        if "model_id" in store.version().marks:
+            data.raw = replace(data.raw, score_model=store.current_model())
         data.__dict__["vehicles"] = store.read("vehicles")
         data.__dict__["merchants"] = store.read("merchants")
         data.__dict__["transactions"] = store.read("transactions")

@@ -85,6 +85,12 @@ def daily_totals(store: FleetStore, table: str = "transactions") -> DataFrame:
     return _by_date(store.read("daily_totals", TOTALS, _results(store, table, 1)), **{x: F.col(x) for x in COUNTS})
 
 
+def model_in_use(data: FleetData, store: FleetStore) -> scoring.LinearModel:
+    """The store's current model, or the saved one if none was published."""
+    published = "model_id" in store.version().marks
+    return scoring.load_model(store.current_model() if published else data.raw.score_model)
+
+
 def refresh(data: FleetData, store: FleetStore, threshold: float = 0.5) -> None:
     """Bring a store up to date with the feed.  A second run on the same feed
     changes nothing.  A new store starts with the clean tables."""
@@ -92,7 +98,7 @@ def refresh(data: FleetData, store: FleetStore, threshold: float = 0.5) -> None:
     load_clean_tables(data, change)
     ingestor = FeedIngestor(store, change.read("vehicles"), change.read("merchants"), known_keys=data.raw.txns)
     ingestor.stage(change, data.raw.txn_drops)
-    score_stored(change, scoring.load_model(data.raw.score_model), threshold)
+    score_stored(change, model_in_use(data, store), threshold)
     if (change.tables, change.marks) != (change.base.tables, change.base.marks):
         change.commit()
 

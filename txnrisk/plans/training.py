@@ -19,6 +19,7 @@ import argparse
 import logging
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +38,10 @@ from txnrisk.plans.oracle import with_clean
 
 log = logging.getLogger(__name__)
 
-MODELS = ("logreg", "logreg_scratch")
+LOGISTIC_MODELS = ("logreg", "logreg_scratch")
+TREE_MODELS = ("rf", "xgb")
+MODELS = LOGISTIC_MODELS + TREE_MODELS
+REPORT = "row_name string, precision double, recall double, f1 double, support bigint"
 
 
 def model_input(view: DataFrame) -> DataFrame:
@@ -245,6 +249,10 @@ def estimator(name: str, verbose: bool = False):
         return BalancedLogisticRegression()
     if name == "logreg_scratch":
         return GradientDescentLogisticRegression(verbose=verbose)
+    if name == "rf":
+        return RandomForestClassifier(numTrees=50, maxDepth=8, seed=123)
+    if name == "xgb":
+        return GBTClassifier(maxIter=30, maxDepth=4, seed=123)
     raise ValueError(f"unknown model {name!r}; choose one of {MODELS}")
 
 
@@ -253,6 +261,13 @@ def fit_pipeline(train: DataFrame, name: str, verbose: bool = False) -> Pipeline
     return Pipeline(stages=preprocess.preprocessing_stages() + [estimator(name, verbose)]).fit(train)
 
 
+def class_rows(scored: DataFrame, threshold: float) -> list[tuple]:
+    """The class report: one row for each class, then accuracy and averages."""
+    classes = metrics.class_report(scored, threshold).orderBy("class_label").collect()
+    rows = [(str(x["class_label"]), x["precision"], x["recall"], x["f1"], x["support"]) for x in classes]
+    return rows + [tuple(x) for x in metrics.report_averages(scored, threshold).collect()]
+
+
 def train_model(
     frame: DataFrame,
     model: str = "logreg",
@@ -275,8 +290,8 @@ def train_model(
     val = parts.where(F.col("split") == "validation")
     rates = {r["split"]: r for r in split.split_rates(parts).collect()}
     fitted = fit_pipeline(train, model, verbose)
-    scored = positive_proba(fitted.transform(val))
-    figures = metrics.evaluate(scored.select("label", "proba"), threshold).first()
+    scored = _checkpointed(positive_proba(fitted.transform(val)).select("label", "proba"))
+    figures = metrics.evaluate(scored, threshold).first()
     log.info(
         "train fraud rate %.4f, validation fraud rate %.4f", rates["train"]["fraud_rate"], rates["validation"]["fraud_rate"]
     )
@@ -296,6 +311,7 @@ def train_model(
         "pr_auc": figures["pr_auc"],
         "accuracy": figures["accuracy"],
         "figures": figures,
+        "report": class_rows(scored, threshold),
     }
     stage = fitted.stages[-1]
     if model == "logreg_scratch":
@@ -340,7 +356,7 @@ def compare_models(
     train = parts.where(F.col("split") == "train")
     val = parts.where(F.col("split") == "validation")
     rows = []
-    for name in MODELS:
+    for name in LOGISTIC_MODELS:
         scored = positive_proba(fit_pipeline(train, name).transform(val)).select("label", "proba")
         fig = metrics.evaluate(scored, threshold).first()
         c1 = {r["class_label"]: r for r in metrics.class_report(scored, threshold).collect()}[1]
@@ -388,6 +404,9 @@ def main(argv: list[str] | None = None) -> None:
     fig = result["figures"]
     print(f"train fraud rate {result['train_fraud_rate']:.4f}  validation fraud rate {result['val_fraud_rate']:.4f}")
     print(f"ROC AUC {fig['roc_auc']:.4f}  PR AUC {fig['pr_auc']:.4f}  accuracy {fig['accuracy']:.4f}")
+    print(f"{'':12} {'precision':>9} {'recall':>9} {'f1':>9} {'support':>9}")
+    for name, *values, support in result["report"]:
+        print(f"{name:12} " + " ".join(f"{'' if x is None else format(x, '.4f'):>9}" for x in values) + f" {support:>9}")
 
 
 if __name__ == "__main__":

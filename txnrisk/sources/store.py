@@ -17,6 +17,7 @@ import uuid
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnrisk import schema
@@ -91,6 +92,11 @@ class FleetStore:
             return self.spark.createDataFrame([], struct)
         return self.spark.read.schema(struct).parquet(*[os.path.join(self.root, x) for x in paths])
 
+    def current_model(self) -> DataFrame:
+        """The coefficient table of the model in use; no rows without one."""
+        rows = self.read("score_models", schema.SCORE_MODEL)
+        return rows.where(rows["model_id"] == F.lit(self.version().marks.get("model_id")))
+
     # -- catalog
 
     def publish(self, folders: dict[str, list[str]], changed: set[str]) -> None:

@@ -120,7 +120,7 @@ def prepared_service(spark: SparkSession, data_dir: str, store_root: str, thresh
     load_clean_tables(data, change)
     if change.tables != change.base.tables:
         change.commit()
-    return FeedStreamService(data, store, scoring.load_model(data.raw.score_model), threshold)
+    return FeedStreamService(data, store, refresh.model_in_use(data, store), threshold)
 
 
 def run_feed_stream(spark: SparkSession, data_dir: str, work_dir: str, feed_folder: str | None = None,
