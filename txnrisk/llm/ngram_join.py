@@ -243,6 +243,14 @@ def join_ngrams(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
     pairs = pairs.join(points.select(F.col("doc").alias("a"), F.col("counts").alias("one")), "a").join(points.select(F.col("doc").alias("b"), F.col("counts").alias("other")), "b")
     pages = components(pairs.mapInArrow(near, "a long, b long").unionByName(more))
 
+    # Linked sets are of one size class or of two neighbouring ones, so a page is
+    # taken class by class, with those below that may link with a larger set.
+    starts = F.array(*[F.lit(_class_start(t, percent)) for t in tags])
+    own = (F.size(F.filter(starts, lambda x: x <= F.col("n"))) - 1).cast("int")
+    above = F.get(starts, own + 1) * percent <= F.col("n") * 100
+    classed = pages.join(distinct.select(F.col("doc").alias("node"), "n"), "node")
+    classed = classed.withColumn("tag", F.explode(F.when(above, F.array(own, own + 1)).otherwise(F.array(own))))
+    pages = classed.select("node", F.xxhash64("component", "tag").alias("component"))
     sizes = pages.groupBy(F.col("component").alias("page")).agg(F.count("*").alias("size"))
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     placed = pages.select(F.col("node").alias("doc"), F.col("component").alias("page")).join(sizes, "page").withColumn("blocks", blocks)
