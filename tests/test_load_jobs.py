@@ -187,3 +187,34 @@ def test_two_changes_at_once(spark):
     with pytest.raises(StoreChanged):
         second.commit()
     assert store.read("vehicles").count() == 2
+
+
+def test_load_from_csv_files(spark, tmp_path):
+    # Made-up files: columns in another order than the tables, an extra column,
+    # line breaks, quotes and edge spaces inside fields, whole years as decimals.
+    (tmp_path / "vehicles.csv").write_text('year,model,vehicle_id,make,note\n2020.0,EV,V0001,Kia,x\n2011.7,Truck,V0002,Ford,\n2012,"Tr,uck",V0003," Ford",""\n')
+    (tmp_path / "merchants.csv").write_bytes('name,merchant_id,category,longitude,latitude\n"North\r\n""Fuel""\nÉast ",M0001,Fuel,-122.0,37.5\n,M0002,Tolls,-122.5,38.0\n'.encode())
+    lines = [
+        "is_fraud,txn_id,vehicle_id,merchant_id,txn_ts,amount,latitude,longitude,channel",
+        "True,T1,V0001,M0001,2024-01-06 23:59:59.999999,55.00,37.5,-122.0,in_app",
+        ",T2,V0003,M0001,2024-01-07 00:00:00,18,37.5,-122.0,web",
+        "False,T3,V0002,M0001,2024-01-07 00:00:00,18,37.5,-122.0,web",
+        "False,T4,V0001,M0002,2024-01-07 00:00:00,18,37.5,-122.0,web",
+        'False,"",V0001,M0001,2024-01-07 00:00:00,18,37.5,-122.0,web',
+        "False,T6,V0001,M0001,soon,18,37.5,-122.0,web",
+    ]
+    (tmp_path / "txns.csv").write_text("\n".join(lines) + "\n")
+    root = tempfile.mkdtemp(prefix="store-")
+    for _ in range(2):
+        rows = {r["txn_id"]: r for r in load.load_csv(spark, str(tmp_path), root).collect()}
+        assert sorted(rows) == ["T1", "T2"]
+        assert rows["T1"]["merchant_name"] == 'North\r\n"Fuel"\nÉast '
+        assert (rows["T1"]["txn_ts"], rows["T1"]["is_fraud"], rows["T2"]["is_fraud"]) == (ts("2024-01-06 23:59:59.999999"), True, False)
+    store = FleetStore(spark, root)
+    assert {tuple(r) for r in store.read("vehicles").collect()} == {("V0001", "Kia", "EV", 2020), ("V0003", " Ford", "Tr,uck", 2012)}
+    reasons = {(r["table_name"], r["row_key"]): r["reasons"] for r in store.read("quarantine", load.QUARANTINE).collect()}
+    assert reasons[("vehicles", "V0002")] == ["not_null"] and reasons[("txns", "T3")] == ["reference"]
+    assert ("txns", None) in reasons and reasons[("txns", "T6")] == ["not_null"]
+    # One bad row stops a load that takes all or nothing; the store keeps its rows.
+    before = store.version()
+    assert load.load_csv(spark, str(tmp_path), root, all_or_nothing=True).count() == 2 and store.version() == before

@@ -8,6 +8,7 @@ plans each job as one query over the Parquet scans.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -69,9 +70,14 @@ class FleetData:
         store = FleetStore(spark, store_root)
         if "model_id" in store.version().marks:
             data.raw = replace(data.raw, score_model=store.current_model())
-        data.__dict__["vehicles"] = store.read("vehicles")
-        data.__dict__["merchants"] = store.read("merchants")
-        data.__dict__["transactions"] = store.read("transactions")
+        return data.with_clean(store.read)
+
+    def with_clean(self, read: Callable[[str], DataFrame]) -> "FleetData":
+        """The same raw tables, with clean ones that ``read`` opens by name
+        instead of deriving them again."""
+        data = FleetData(self.spark, self.raw, self.as_of)
+        for table in ("vehicles", "merchants", "transactions"):
+            data.__dict__[table] = read(table)
         return data
 
     def labelled_scores(self, scores: DataFrame) -> DataFrame:

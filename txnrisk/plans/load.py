@@ -9,9 +9,11 @@ are safe to run again: they replace the stored tables, all in one step.
 
 from __future__ import annotations
 
+import argparse
 import datetime as dt
 import logging
 import os
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ from txnrisk.plans.context import FleetData
 from txnrisk.plans.oracle import with_clean
 from txnrisk.sources import csv as csv_io
 from txnrisk.sources.store import Change, FleetStore
+from txnrisk.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
@@ -369,7 +372,7 @@ def load_tables_with_quarantine(data: FleetData, store: FleetStore) -> DataFrame
     """Write the clean tables and the quarantine table; report row counts."""
     spark = data.spark
     change = replace_tables(store, data.vehicles, data.merchants, data.transactions)
-    change.overwrite("quarantine", quarantine_rows(data))
+    change.overwrite("quarantine", quarantine_rows(data.with_clean(change.read)))
     change.commit()
     quarantined = store.read("quarantine", QUARANTINE).groupBy("table_name").count().collect()
     q = {r["table_name"]: r["count"] for r in quarantined}
@@ -404,6 +407,41 @@ SELECT 'transactions', (SELECT count(*) FROM txns), (SELECT count(*) FROM clean_
 """
 )
 
+# ---------------------------------------------------------------- load from text files
+
+
+def load_csv(spark: SparkSession, csv_dir: str, store_root: str, all_or_nothing: bool = False) -> DataFrame:
+    """Load ``vehicles.csv``, ``merchants.csv`` and ``txns.csv`` into a store and
+    return the enriched view over what is stored, published under its name.
+
+    Rows that break a rule are set aside with their reasons; with
+    ``all_or_nothing`` a single one stops the load and the store stays as it
+    is.  Row counts and the fraud rate are logged.  Only one task can read a
+    text file with line breaks inside fields, so the rows are written as
+    Parquet once and every later step reads that in parallel.
+    """
+    text, staged = csv_io.read_raw_tables_csv(spark, csv_dir), session.new_work_dir(spark, "csv-load")
+    for name in STORED_NAMES:
+        getattr(text, name).write.parquet(table_path(staged, name))
+    rows = {name: spark.read.parquet(table_path(staged, name)) for name in STORED_NAMES}
+    data, store = FleetData(spark, replace(text, **rows)), FleetStore(spark, store_root)
+    report = reload_tables(data, store) if all_or_nothing else load_tables_with_quarantine(data, store)
+    for row in report.collect():
+        log.info("load: %s", row.asDict())
+    log.info("fraud rate %s", reports.fraud_rate(store.read("transactions")).first()["fraud_rate"])
+    return data.with_clean(store.read).features
+
+
+def main(argv: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Load fleet tables from headed CSV files into a store.")
+    parser.add_argument("--csv", required=True, help="folder with vehicles.csv, merchants.csv and txns.csv")
+    parser.add_argument("--store", required=True, help="root folder of the store, shared by the cluster")
+    parser.add_argument("--all-or-nothing", action="store_true", help="load nothing if any row breaks a rule")
+    args = parser.parse_args(argv)
+    logging.basicConfig(level=logging.INFO)
+    load_csv(session.build_session("txnrisk-load"), args.csv, args.store, args.all_or_nothing)
+
+
 # ---------------------------------------------------------------- layouts and export
 
 
@@ -449,3 +487,7 @@ SELECT txn_id, vehicle_id, merchant_id,
 FROM clean_transactions
 """
 )
+
+
+if __name__ == "__main__":
+    main()

@@ -7,11 +7,14 @@ schema, so a file with its columns in another order still loads correctly
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnrisk import schema
+from txnrisk.sources.tables import RawTables
 
 # Raw header names per file and the stored names they map to.
 RENAMES = {"year": "model_year", "name": "merchant_name"}
@@ -23,17 +26,21 @@ KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": Fal
 
 def read_raw_csv(spark: SparkSession, path: str, struct: T.StructType, rename: bool = True) -> DataFrame:
     """Read a headed CSV as text, pick ``struct``'s columns by header name,
-    and cast them; an empty field is null and an absent renamed column is
-    ignored."""
-    text = spark.read.options(header=True, inferSchema=False, escape='"', multiLine=True, mode="PERMISSIVE", **KEEP_SPACES).csv(path)
+    and cast them.  An empty field, quoted or not, is null, and so is text that
+    is no value of its column's type (a year of ``2011.0`` is one, ``2011.7``
+    is not).  All files under ``path`` must have their columns in one order;
+    reading fails if they do not."""
+    options = {"header": True, "inferSchema": False, "enforceSchema": False, "escape": '"', "multiLine": True, **KEEP_SPACES}
+    text = spark.read.options(**options).csv(path)
     cols = []
     for f in struct.fields:
         target = RENAMES.get(f.name, f.name) if rename else f.name
-        value = F.col(f"`{f.name}`")
+        value = F.nullif(F.col(f"`{f.name}`"), F.lit(""))
         if isinstance(f.dataType, T.BooleanType):
             value = F.lower(F.trim(value)).try_cast("boolean")
         elif isinstance(f.dataType, T.IntegerType):
-            value = value.try_cast("decimal(20,6)").cast("int")
+            number = value.try_cast("decimal(20,6)")
+            value = F.when(number == F.floor(number), number.try_cast("int"))
         else:
             value = value.try_cast(f.dataType)
         cols.append(value.alias(target))
@@ -74,6 +81,20 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFra
     return spark.read.options(header=True, quote='"', escape='"', multiLine=True, **KEEP_SPACES).schema(struct).csv(path)
 
 
+def read_raw_tables_csv(spark: SparkSession, folder: str) -> RawTables:
+    """The registries and payments of ``vehicles.csv``, ``merchants.csv`` and
+    ``txns.csv`` in ``folder``, each a file or a folder of files; there is no
+    feed and no model."""
+    read = lambda name, struct: read_raw_csv(spark, os.path.join(folder, f"{name}.csv"), struct, rename=False)
+    return RawTables(
+        vehicles=read("vehicles", schema.RAW_VEHICLES),
+        merchants=read("merchants", schema.RAW_MERCHANTS),
+        txns=read("txns", schema.TRANSACTIONS),
+        txn_drops=spark.createDataFrame([], schema.TXN_DROPS),
+        score_model=spark.createDataFrame([], schema.SCORE_MODEL),
+    )
+
+
 def read_transactions_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read exported payments back with their typed schema."""
     return read_raw_csv(spark, path, schema.TRANSACTIONS, rename=False)
