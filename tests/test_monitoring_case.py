@@ -3,13 +3,16 @@ unlabelled payment and a merchant without payments."""
 
 import datetime as dt
 import decimal
+import os
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import write_folder
+from helpers import TXNS, ts, write_folder
+from txnrisk import schema
 from txnrisk.operators import monitor, rules
-from txnrisk.plans import analysis, load, monitoring
+from txnrisk.plans import analysis, load, monitoring, narrow
 from txnrisk.plans.context import FleetData
 
 D = decimal.Decimal
@@ -124,3 +127,24 @@ def test_database_reads_need_a_url(spark):
 
     with pytest.raises(ValueError):
         read_database_table(spark, None, "transactions", "id", 0, 10, 2)
+
+
+def test_newest_payments_behind_conflicts_and_copies(spark, monkeypatch):
+    # Made-up payments: the newest are copies of one, then keys with two
+    # versions, of which one is older and of another vehicle.
+    late = lambda i, **kw: tuple({**dict(zip(schema.FEED_FIELDS, TXNS[0])), "txn_id": f"X{i:03}", "txn_ts": ts("2024-02-01 00:00:00") + dt.timedelta(minutes=i), **kw}.values())
+    conflicts = [late(i) for i in range(50, 80)] + [late(i, txn_ts=ts("2020-01-01 00:00:00"), vehicle_id="V0002") for i in range(50, 80)]
+    folder = write_folder(spark, txns=TXNS + [late(99)] * 40 + conflicts + [late(i) for i in range(5)])
+    cleaned = []
+    monkeypatch.setattr(narrow, "view_of_keys", lambda *a, of=narrow.view_of_keys: cleaned.append(1) or of(*a))
+    expected = ["X099", "X004", "X003", "X002", "X001", "X000", "T000004"]
+    for limit, rounds in ((1, 1), (3, 3), (7, 3)):
+        cleaned.clear()
+        found = monitoring.latest_transactions(spark, folder, limit=limit).orderBy("rank").collect()
+        assert [r["txn_id"] for r in found] == expected[:limit] and len(cleaned) <= rounds
+    assert [r["txn_id"] for r in monitoring.latest_transactions(spark, folder, "Tolls", limit=1).collect()] == ["T000004"]
+    history = [r["txn_id"] for r in monitoring.vehicle_history(spark, folder, "V0002").collect()]
+    assert history == ["T000003", "T000004"]
+    clustered = os.path.join(tempfile.mkdtemp(prefix="layout-"), "t")
+    load.cluster_txns_by_vehicle(spark, folder, clustered)
+    assert [r["txn_id"] for r in monitoring.vehicle_history(spark, folder, "V0002", clustered=clustered).collect()] == history

@@ -48,12 +48,17 @@ class FleetData:
     def transactions(self) -> DataFrame:
         return clean.clean_transactions(self.raw.txns, self.vehicles, self.merchants)
 
+    @property
+    def is_clean(self) -> bool:
+        """Whether clean payments are at hand, as from a store."""
+        return "transactions" in self.__dict__
+
     @cached_property
     def features(self) -> DataFrame:
         """The enriched view, published under its name for later jobs.  Its
         inner join with the clean merchants already enforces the merchant
         reference, so the payments are not semi-joined with them first."""
-        if "transactions" in self.__dict__:
+        if self.is_clean:
             payments = self.transactions
         else:
             payments = clean.clean_transactions(self.raw.txns, self.vehicles, None)

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from txnrisk import schema, session
 from txnrisk.operators import quality, reports
 from txnrisk.plans.context import FleetData
+from txnrisk.plans.narrow import written
 from txnrisk.plans.oracle import with_clean
 from txnrisk.sources import csv as csv_io
 from txnrisk.sources.store import Change, FleetStore
@@ -463,7 +464,7 @@ def cluster_by_vehicle(transactions: DataFrame, path: str, rows_per_file: int =
 def cluster_txns_by_vehicle(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store clean payments laid out by vehicle and time; return them read back."""
     path = out_dir or os.path.join(session.new_work_dir(spark, "clustered"), "transactions")
-    return cluster_by_vehicle(FleetData.open(spark, data_dir).transactions, path)
+    return cluster_by_vehicle(written(FleetData.open(spark, data_dir).transactions, "clean-payments"), path)
 
 
 CLUSTER_TXNS_BY_VEHICLE_SQL = CLEAN_TRANSACTIONS_SQL

@@ -3,7 +3,8 @@ figures of the monitoring page (selection, KPIs, daily spend, review queue,
 filter options, one vehicle's history).
 
 Each function takes a session and the folder holding the raw tables and
-returns a DataFrame.  ``*_SQL`` constants state the default-parameter result
+returns a DataFrame; with ``store_root`` it reads the clean tables and the
+model of that store instead.  ``*_SQL`` constants state the default-parameter result
 in SQL over the raw tables.
 """
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from txnrisk import schema
 from txnrisk.operators import monitor, scoring
 from txnrisk.operators.view import dashboard_columns
+from txnrisk.plans import narrow
 from txnrisk.plans.context import FleetData
 from txnrisk.plans.oracle import SCORE_CTES, with_clean
 
@@ -22,9 +24,9 @@ DEFAULT_LIMIT = 6000
 DEFAULT_VEHICLE = "V000000007"
 
 
-def feature_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_view(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """The 17-column enriched payment view, registered as a named view."""
-    return FleetData.open(spark, data_dir).features
+    return FleetData.open(spark, data_dir, store_root=store_root).features
 
 
 FEATURE_VIEW_SQL = with_clean("SELECT * FROM feature_view")
@@ -39,7 +41,7 @@ def filtered_transactions(
 ) -> DataFrame:
     """Dashboard rows matching optional category and channel filters; read
     from a loaded store when ``store_root`` is given."""
-    data = FleetData.from_store(spark, data_dir, store_root) if store_root else FleetData.open(spark, data_dir)
+    data = FleetData.open(spark, data_dir, store_root=store_root)
     return dashboard_columns(monitor.apply_filters(data.features, category, channel))
 
 
@@ -73,16 +75,21 @@ FILTERED_TRANSACTIONS_SQL = with_clean(
 )
 
 
+def _selection(data: FleetData, category: str | None, channel: str | None, limit: int | None) -> DataFrame:
+    return monitor.selection(narrow.newest_view(data, category, channel, limit), category, channel, limit)
+
+
 def latest_transactions(
     spark: SparkSession,
     data_dir: str,
     category: str | None = None,
     channel: str | None = None,
     limit: int | None = DEFAULT_LIMIT,
+    store_root: str | None = None,
 ) -> DataFrame:
     """The newest ``limit`` filtered payments with their rank."""
-    data = FleetData.open(spark, data_dir)
-    return monitor.selection(data.features, category, channel, limit)
+    data = FleetData.open(spark, data_dir, store_root=store_root)
+    return _selection(data, category, channel, limit)
 
 
 LATEST_TRANSACTIONS_SQL = with_clean(
@@ -95,9 +102,9 @@ LIMIT 6000
 )
 
 
-def batch_score(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+def batch_score(spark: SparkSession, data_dir: str, threshold: float = 0.5, store_root: str | None = None) -> DataFrame:
     """Score every enriched payment with the saved coefficient table."""
-    data = FleetData.open(spark, data_dir)
+    data = FleetData.open(spark, data_dir, store_root=store_root)
     model = scoring.load_model(data.raw.score_model)
     return scoring.score(data.features, model, threshold)
 
@@ -105,9 +112,9 @@ def batch_score(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> D
 BATCH_SCORE_SQL = with_clean("SELECT * FROM scored", SCORE_CTES)
 
 
-def flagged_transactions(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+def flagged_transactions(spark: SparkSession, data_dir: str, threshold: float = 0.5, store_root: str | None = None) -> DataFrame:
     """All payments the model flags at ``threshold``."""
-    data = FleetData.open(spark, data_dir)
+    data = FleetData.open(spark, data_dir, store_root=store_root)
     model = scoring.load_model(data.raw.score_model)
     keep = ["txn_ts", "vehicle_id", "merchant_name", "category", "channel", "amount"]
     scored = scoring.score(data.features, model, threshold, keep=keep)
@@ -127,7 +134,7 @@ def _scored_selection(
     data: FleetData, category: str | None, channel: str | None, limit: int | None, threshold: float
 ) -> DataFrame:
     model = scoring.load_model(data.raw.score_model)
-    sel = monitor.selection(data.features, category, channel, limit)
+    sel = _selection(data, category, channel, limit)
     keep = [c for c in sel.columns if c != "txn_id"]
     return scoring.score(sel, model, threshold, keep=keep)
 
@@ -139,9 +146,10 @@ def monitor_kpis(
     channel: str | None = None,
     limit: int | None = DEFAULT_LIMIT,
     threshold: float = 0.5,
+    store_root: str | None = None,
 ) -> DataFrame:
     """Rows, flag rate, categories and channels of the scored selection."""
-    data = FleetData.open(spark, data_dir)
+    data = FleetData.open(spark, data_dir, store_root=store_root)
     return monitor.kpis(_scored_selection(data, category, channel, limit, threshold))
 
 
@@ -169,10 +177,11 @@ def daily_spend(
     category: str | None = None,
     channel: str | None = None,
     limit: int | None = DEFAULT_LIMIT,
+    store_root: str | None = None,
 ) -> DataFrame:
     """Amount spent per calendar day over the selection."""
-    data = FleetData.open(spark, data_dir)
-    return monitor.daily_spend(monitor.selection(data.features, category, channel, limit))
+    data = FleetData.open(spark, data_dir, store_root=store_root)
+    return monitor.daily_spend(_selection(data, category, channel, limit))
 
 
 DAILY_SPEND_SQL = with_clean(
@@ -192,9 +201,10 @@ def review_queue(
     limit: int | None = DEFAULT_LIMIT,
     threshold: float = 0.5,
     size: int = 500,
+    store_root: str | None = None,
 ) -> DataFrame:
     """The riskiest flagged payments among the latest selection."""
-    data = FleetData.open(spark, data_dir)
+    data = FleetData.open(spark, data_dir, store_root=store_root)
     return monitor.review_queue(_scored_selection(data, category, channel, limit, threshold), size)
 
 
@@ -212,17 +222,17 @@ LIMIT 500
 )
 
 
-def distinct_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_pairs(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Category and channel combinations in the unfiltered view."""
-    return monitor.distinct_pairs(FleetData.open(spark, data_dir).features)
+    return monitor.distinct_pairs(FleetData.open(spark, data_dir, store_root=store_root).features)
 
 
 DISTINCT_PAIRS_SQL = with_clean("SELECT DISTINCT category, channel FROM feature_view")
 
 
-def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_options(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Sorted category and channel values offered as filters."""
-    return monitor.filter_options(FleetData.open(spark, data_dir).features)
+    return monitor.filter_options(FleetData.open(spark, data_dir, store_root=store_root).features)
 
 
 FILTER_OPTIONS_SQL = with_clean(
@@ -237,9 +247,21 @@ FROM (
 )
 
 
-def vehicle_history(spark: SparkSession, data_dir: str, vehicle_id: str = DEFAULT_VEHICLE) -> DataFrame:
-    """One vehicle's payments in time order."""
-    return monitor.vehicle_history(FleetData.open(spark, data_dir).features, vehicle_id)
+def vehicle_history(
+    spark: SparkSession,
+    data_dir: str,
+    vehicle_id: str = DEFAULT_VEHICLE,
+    store_root: str | None = None,
+    clustered: str | None = None,
+) -> DataFrame:
+    """One vehicle's payments in time order.  ``clustered`` names a folder that
+    :func:`txnrisk.plans.load.cluster_txns_by_vehicle` wrote; the lookup then
+    skips the files of other vehicles."""
+    data = FleetData.open(spark, data_dir, store_root=store_root)
+    if clustered:
+        payments = spark.read.parquet(clustered)
+        data = data.with_clean(lambda table: payments if table == "transactions" else getattr(data, table))
+    return monitor.vehicle_history(narrow.vehicle_view(data, vehicle_id), vehicle_id)
 
 
 VEHICLE_HISTORY_SQL = with_clean(
