@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from test_llm_operations import words
 
-from txnrisk.llm import chunk_dedup, metric_tree, mixing, ngram_join, suffix_dedup, token_files
+from txnrisk.llm import chunk_dedup, collision_search, metric_tree, mixing, ngram_join, suffix_dedup, token_files, vector_search
 from txnrisk.llm.encoding import tokenizer_path
 
 
@@ -68,3 +68,24 @@ def test_pipeline_keeps_documents_without_id(spark, tmp_path):
     assert sorted(x.text for x in kept.collect()) == sorted(x[1] for x in rows)
     mixed = corpus_pipeline.mixed_sources(spark, docs.withColumn("copy", F.lit(1)), "")
     assert mixed.count() == len(rows) and "copy" in mixed.columns
+
+
+@pytest.mark.parametrize("index,kind", [(metric_tree.MetricTree, "long"), (collision_search.CollisionIndex, "double")])
+def test_vector_search_over_several_blocks(spark, index, kind):
+    values = np.random.default_rng(3).integers(-4, 5, (900, 6)).astype(float)
+    values[100:160] = values[0]  # repeated vectors: ties go to the smaller id
+    table = spark.createDataFrame(list(enumerate(values.tolist())), "id long, v array<double>")
+    find = lambda rows: vector_search.search_blocks(rows, F.col("id") % 20 == 0, 20, lambda v: index(v).search, kind, block=300, query_block=16)
+    found: dict[int, list] = {}
+    for r in find(table).orderBy("query_id", "rank").collect():
+        found.setdefault(r["query_id"], []).append((r["vec_id"], r["score"]))
+    assert sorted(found) == list(range(0, 900, 20))
+    right = 0
+    for q, rows in found.items():
+        scores = values @ values[q]
+        best = sorted((i for i in range(900) if i != q), key=lambda i: (-scores[i], i))[:20]
+        assert all(scores[i] == score for i, score in rows) and len({i for i, _ in rows}) == 20
+        right += len(set(best) & {i for i, _ in rows})
+        assert kind == "double" or [i for i, _ in rows] == best
+    assert right >= 0.9 * 20 * len(found)
+    assert find(table.where("id < 0")).count() == 0 and find(table.where("id = 0")).count() == 0

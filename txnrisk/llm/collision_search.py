@@ -4,7 +4,7 @@ Every vector is projected on a number of random lines, and each line keeps its
 projections sorted.  A query looks at a window around its own projection on
 every line.  A vector that lies in enough of the windows is verified with its
 true score.  If too few are found, all windows are widened together, which
-needs no new hash tables; windows only ever add what lies beyond the old ones.
+needs no new hash tables.
 """
 
 from __future__ import annotations
@@ -23,10 +23,10 @@ LINES = 64
 THRESHOLD = 0.7
 # First half-width of the windows, in standard deviations of the projections,
 # and the factor by which they grow.
-WIDTH, GROWTH = 0.5, 1.25
-# Windows stop growing when this share of the block has been verified (and as
-# many as were asked for): it sets the recall.
-VERIFIED = 0.2
+WIDTH, GROWTH = 1.0, 1.2
+# Windows stop growing when this share of the block and SPARE vectors for each
+# neighbour asked for have been verified: it sets the recall.
+VERIFIED, SPARE = 0.15, 10
 
 
 class CollisionIndex:
@@ -39,37 +39,38 @@ class CollisionIndex:
         lifted = np.column_stack([vectors, np.sqrt(norms.max() - norms)])
         self.lines = np.random.default_rng(seed).standard_normal((lifted.shape[1], LINES))
         projected = (lifted @ self.lines).T
-        self.order = np.argsort(projected, axis=1, kind="stable").astype(np.int32)
-        self.sorted = np.take_along_axis(projected, self.order, axis=1)
+        order = np.argsort(projected, axis=1, kind="stable")
+        self.sorted = np.take_along_axis(projected, order, axis=1)
+        # Where each row stands on each line: it lies in a window if its place
+        # is between the window's ends.
+        self.places = np.empty(order.shape, np.min_scalar_type(len(vectors)))
+        np.put_along_axis(self.places, order, np.arange(len(vectors), dtype=self.places.dtype)[None], axis=1)
         self.spread = projected.std(axis=1) + 1e-12
 
     def search(self, queries: np.ndarray, k: int, own: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Each query's best rows but its ``own`` (-1: none)."""
-        for query, skip in zip(queries, own):
-            yield self._search(query, k, skip)
-
-    def _search(self, query: np.ndarray, k: int, skip: int) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and inner products of the ``k`` best verified rows but
-        ``skip``; all other rows, if they are no more than ``k``."""
-        n = len(self.exact)
-        at = np.append(query, 0.0) @ self.lines
-        low = np.array([np.searchsorted(x, a) for x, a in zip(self.sorted, at)])
-        high, hits, width = low.copy(), np.zeros(n, np.int64), WIDTH
-        wanted = min(n, max(k + 1, int(VERIFIED * n)))
-        while True:
-            new = []
-            for i in range(LINES):
-                a, b = np.searchsorted(self.sorted[i], (at[i] - width * self.spread[i], at[i] + width * self.spread[i]))
-                a, b = min(a, low[i]), max(b, high[i])
-                new += [self.order[i, a : low[i]], self.order[i, high[i] : b]]
-                low[i], high[i] = a, b
-            hits += np.bincount(np.concatenate(new), minlength=n)
-            found = np.flatnonzero(hits >= THRESHOLD * LINES)
-            if len(found) >= wanted:
-                break
-            width *= GROWTH
-        found = found[found != skip]
-        return best_of(found, self.exact[found] @ query, k)
+        """Positions and inner products of each query's ``k`` best verified
+        rows but its ``own`` (-1: none); all other rows, if they are no more
+        than ``k``."""
+        n, kind = len(self.exact), self.places.dtype
+        at = queries @ self.lines[:-1]
+        wanted = min(n, SPARE * k + 1 + int(VERIFIED * n))
+        best: list = [None] * len(queries)
+        waiting, width = np.arange(len(queries)), WIDTH
+        while len(waiting):
+            reach, still = width * self.spread, []
+            low = np.column_stack([np.searchsorted(x, a) for x, a in zip(self.sorted, (at[waiting] - reach).T)])
+            high = np.column_stack([np.searchsorted(x, a, "right") for x, a in zip(self.sorted, (at[waiting] + reach).T)])
+            for q, start, size in zip(waiting, low.astype(kind)[:, :, None], (high - low).astype(kind)[:, :, None]):
+                # Places before the window wrap around to large numbers.
+                hits = np.add.reduce((self.places - start < size).view(np.uint8), axis=0, dtype=np.uint8)
+                found = np.flatnonzero(hits >= THRESHOLD * LINES)
+                if len(found) < wanted:
+                    still.append(q)
+                    continue
+                found = found[found != own[q]]
+                best[q] = best_of(found, self.exact[found] @ queries[q], k)
+            waiting, width = np.array(still, np.int64), width * GROWTH
+        yield from best
 
 
 def nearest_by_collisions(vectors: DataFrame, is_query, k: int) -> DataFrame:

@@ -1,10 +1,11 @@
 """Exact top-k search by inner product with an M-tree.
 
 Vectors lie in pages of metric nodes.  A node has a pivot and the radius that
-covers all below it, and every entry keeps its distance to the pivot.  The
-search opens the nearest nodes first; the triangle inequality on the stored
-distances tells which nodes and entries cannot reach the k-th best so far, and
-these are passed over without computing their distance.
+covers all below it, and every entry and child keeps its distance to that
+pivot.  The search takes nodes from a queue by their least possible distance;
+the triangle inequality on the stored distances tells which nodes and entries
+cannot reach the k-th best so far, and these are passed over without computing
+their distance.
 
 An inner product becomes a distance by one more coordinate that lifts all
 vectors to the same norm: the largest product is then the shortest distance.
@@ -12,6 +13,8 @@ vectors to the same norm: the largest product is then the shortest distance.
 
 from __future__ import annotations
 
+import heapq
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +31,7 @@ SLACK = 1e-3
 
 
 class _Node:
-    __slots__ = ("pivot", "radius", "members", "distances", "page", "children", "pivots")
+    __slots__ = ("pivot", "radius", "apart", "members", "distances", "page", "children", "pivots")
 
 
 class MetricTree:
@@ -52,7 +55,8 @@ class MetricTree:
         if len(members) > PAGE and node.radius > 0:
             # Pivots spread over the node's range of distances; each member
             # joins the nearest one.
-            picks = np.unique(np.linspace(0, len(members) - 1, FANOUT).astype(int))
+            parts = min(FANOUT, -(-2 * len(members) // PAGE))
+            picks = np.unique(np.linspace(0, len(members) - 1, parts).astype(int))
             pivots = self.lifted[node.members[picks]]
             squares = (pivots**2).sum(axis=1) - 2 * self.lifted[node.members] @ pivots.T
             nearest = squares.argmin(axis=1)
@@ -61,6 +65,8 @@ class MetricTree:
             if len(groups) > 1:
                 node.children = [self._node(g, p) for p, g in groups]
                 node.pivots = np.stack([p for p, _ in groups])
+                for child in node.children:
+                    child.apart = float(np.linalg.norm(child.pivot - pivot))
         if not node.children:
             node.page = self.exact[node.members]
         return node
@@ -69,57 +75,81 @@ class MetricTree:
         """Each query's ``k`` best rows but its ``own`` (-1: none), as
         positions and inner products; ties go to the smaller position.
 
-        Queries that need the same page share one opening of it.  Every query
-        first goes to the leaf it is nearest to, which gives it a short reach.
+        Queries in one part of the space see much the same nodes first, so
+        they share a queue.
         """
         points = np.column_stack([queries, np.zeros(len(queries))])
-        base = (queries**2).sum(axis=1) + self.top
-        reach, home = np.full(len(queries), np.inf), np.full(len(queries), -1)
-        found = [(np.empty(0, np.int64), np.empty(0))] * len(queries)
-
-        def gaps(node: _Node, active: np.ndarray) -> np.ndarray:
-            squares = (points[active] ** 2).sum(axis=1)[:, None] + (node.pivots**2).sum(axis=1) - 2 * points[active] @ node.pivots.T
-            return np.sqrt(np.maximum(0, squares))
-
-        def open_page(node: _Node, active: np.ndarray, distance: np.ndarray) -> None:
-            low = np.searchsorted(node.distances, (distance - reach[active]).min() - SLACK)
-            high = np.searchsorted(node.distances, (distance + reach[active]).max() + SLACK, "right")
-            near, scores = node.members[low:high], queries[active] @ node.page[low:high].T
-            scores[near == own[active, None]] = -np.inf
-            least = np.array([found[q][1][-1] if len(found[q][1]) == k else -np.inf for q in active])
-            for row in np.flatnonzero((scores >= least[:, None]).any(axis=1)):
-                q, fine = active[row], (scores[row] >= least[row]) & (scores[row] > -np.inf)
-                found[q] = best_of(np.concatenate([found[q][0], near[fine]]), np.concatenate([found[q][1], scores[row, fine]]), k)
-                if len(found[q][1]) == k:
-                    reach[q] = np.sqrt(max(0.0, base[q] - 2 * found[q][1][-1])) + SLACK
-
-        def go_home(node: _Node, active: np.ndarray, distance: np.ndarray) -> None:
-            if node.children:
-                gap = gaps(node, active)
-                nearest = gap.argmin(axis=1)
-                for i in np.unique(nearest):
-                    go_home(node.children[i], active[nearest == i], gap[nearest == i, i])
-            else:
-                home[active] = id(node)
-                open_page(node, active, distance)
-
-        def visit(node: _Node, active: np.ndarray, distance: np.ndarray) -> None:
+        found = _Found(queries, own, k, (queries**2).sum(axis=1) + self.top)
+        for group in self._neighbourhoods(points):
+            self._best_first(points, group, found)
+        yield from found.best
+
+    def _neighbourhoods(self, points: np.ndarray) -> list[np.ndarray]:
+        """The queries by the child of the root that they are nearest to."""
+        everyone = np.arange(len(points))
+        if not self.root.children:
+            return [everyone]
+        nearest = ((self.root.pivots**2).sum(axis=1) - 2 * points @ self.root.pivots.T).argmin(axis=1)
+        return [everyone[nearest == i] for i in np.unique(nearest)]
+
+    def _best_first(self, points: np.ndarray, group: np.ndarray, found: "_Found") -> None:
+        """Open nodes in order of the least distance that anything in them can
+        have, until no node can hold a better row for any query.
+
+        A query's distance to a child's pivot is at least the difference of
+        both distances to the parent's pivot, which are known: if that already
+        rules the child out, its distance is not computed.
+        """
+        number = itertools.count()
+
+        def entry(node: _Node, active: np.ndarray, distance: np.ndarray) -> tuple:
+            least = np.maximum(0, distance - node.radius)
+            return float(least.min()), float(distance.mean()), next(number), node, active, distance
+
+        queue = [entry(self.root, group, np.linalg.norm(points[group] - self.root.pivot, axis=1))]
+        while queue:
+            *_, node, active, distance = heapq.heappop(queue)
+            open_ = distance - node.radius <= found.reach[active]
+            active, distance = active[open_], distance[open_]
+            if not len(active):
+                continue
             if not node.children:
-                away = home[active] != id(node)
-                if away.any():
-                    open_page(node, active[away], distance[away])
-                return
-            gap = gaps(node, active)
-            for i in np.argsort(gap.mean(axis=0)):
-                may = gap[:, i] - node.children[i].radius <= reach[active] + SLACK
+                reach = found.reach[active]
+                low = np.searchsorted(node.distances, (distance - reach).min())
+                high = np.searchsorted(node.distances, (distance + reach).max(), "right")
+                found.add(active, node.members[low:high], node.page[low:high])
+                continue
+            for child in node.children:
+                may = np.abs(distance - child.apart) - child.radius <= found.reach[active]
                 if may.any():
-                    visit(node.children[i], active[may], gap[may, i])
-
-        everyone = np.arange(len(queries))
-        distance = np.linalg.norm(points - self.root.pivot, axis=1)
-        go_home(self.root, everyone, distance)
-        visit(self.root, everyone, distance)
-        yield from found
+                    some = active[may]
+                    gap = np.linalg.norm(points[some] - child.pivot, axis=1)
+                    near = gap - child.radius <= found.reach[some]
+                    if near.any():
+                        heapq.heappush(queue, entry(child, some[near], gap[near]))
+
+
+class _Found:
+    """The best rows of every query so far, and its reach: the distance beyond
+    which no row can be among them."""
+
+    def __init__(self, queries: np.ndarray, own: np.ndarray, k: int, base: np.ndarray):
+        self.queries, self.own, self.k, self.base = queries, own, k, base
+        self.best = [(np.empty(0, np.int64), np.empty(0))] * len(queries)
+        self.least, self.reach = np.full(len(queries), -np.inf), np.full(len(queries), np.inf)
+
+    def add(self, active: np.ndarray, rows: np.ndarray, vectors: np.ndarray) -> None:
+        """Compare the ``active`` queries with some rows."""
+        scores = self.queries[active] @ vectors.T
+        scores[rows == self.own[active, None]] = -np.inf
+        better = (scores >= self.least[active, None]) & (scores > -np.inf)
+        for i in np.flatnonzero(better.any(axis=1)):
+            q, fine = active[i], better[i]
+            positions, values = self.best[q]
+            self.best[q] = best_of(np.concatenate([positions, rows[fine]]), np.concatenate([values, scores[i, fine]]), self.k)
+            if len(self.best[q][1]) == self.k:
+                self.least[q] = self.best[q][1][-1]
+                self.reach[q] = np.sqrt(max(0.0, self.base[q] - 2 * self.least[q])) + SLACK
 
 
 def nearest_by_tree(vectors: DataFrame, is_query, k: int) -> DataFrame:

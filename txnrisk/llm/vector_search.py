@@ -1,9 +1,10 @@
 """Run a query set against all vectors, block by block.
 
 Vectors are dealt into blocks of bounded size.  A task gets one block of
-vectors and one block of queries, builds its own index and returns each
-query's best candidates of the block; a query's overall best follow from
-these.  So no task holds all vectors or all queries.
+vectors, builds its index once, and then reads a long run of queries, a batch
+at a time.  It returns each query's best candidates of the block; a query's
+overall best follow from these.  So no task holds all vectors, and none holds
+more than a batch of queries.
 """
 
 from __future__ import annotations
@@ -29,15 +30,20 @@ def usable_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "
     return table.select(F.col(id_col).cast("long").alias("id"), v.alias("v")).where(F.col("id").isNotNull() & v.isNotNull() & (F.size(v) > 0) & fine)
 
 
-def matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """A group's ids and vectors, in order of id."""
-    ids = table["id"].to_numpy()
-    values = table["v"].combine_chunks().flatten().to_numpy()
-    order = np.argsort(ids, kind="stable")
-    return ids[order], values.reshape(len(ids), -1)[order]
+def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], bool, np.ndarray, np.ndarray]]:
+    """Sorted rows in stretches of one group and kind: group, whether they are
+    queries, ids and vectors."""
+    for batch in batches:
+        if batch.num_rows:
+            b, q, asked, ids = (batch[x].to_numpy() for x in ("b", "q", "asked", "id"))
+            values = batch["v"].flatten().to_numpy().reshape(len(ids), -1)
+            change = (np.diff(b) != 0) | (np.diff(q) != 0) | (np.diff(asked) != 0)
+            cuts = [0, *(np.flatnonzero(change) + 1).tolist(), len(ids)]
+            for start, end in zip(cuts, cuts[1:]):
+                yield (b[start], q[start]), bool(asked[start]), ids[start:end], values[start:end]
 
 
-def search_blocks(vectors: DataFrame, is_query: Column, k: int, index: Callable[[np.ndarray], Search], score_type: str, block: int = 16_384, query_block: int = 8_192) -> DataFrame:
+def search_blocks(vectors: DataFrame, is_query: Column, k: int, index: Callable[[np.ndarray], Search], score_type: str, block: int = 16_384, query_block: int = 262_144) -> DataFrame:
     """The ``k`` best vectors of every query: query_id, rank, vec_id, score.
 
     ``vectors`` has columns id and v, all of one length.  A query's own id is
@@ -49,23 +55,29 @@ def search_blocks(vectors: DataFrame, is_query: Column, k: int, index: Callable[
     blocks, query_blocks = -(-count.n // block) or 1, -(-(count.q or 0) // query_block) or 1
     deal = lambda n, seed: F.pmod(F.xxhash64(F.lit(seed), F.col("id")), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    stored = vectors.withColumn("b", deal(blocks, 1)).withColumn("q", every(query_blocks))
-    asked = vectors.where(is_query).withColumn("q", deal(query_blocks, 2)).withColumn("b", every(blocks))
-
-    def search(stored: pa.Table, asked: pa.Table) -> pa.Table:
-        out: list[list[np.ndarray]] = [[], [], []]
-        if stored.num_rows and asked.num_rows:
-            ids, v = matrix(stored)
-            query_ids, queries = matrix(asked)
-            at = np.minimum(np.searchsorted(ids, query_ids), len(ids) - 1)
-            own = np.where(ids[at] == query_ids, at, -1)
-            for query_id, (found, scores) in zip(query_ids, index(v)(queries, k, own)):
-                for column, x in zip(out, (np.full(len(found), query_id), ids[found], scores)):
-                    column.append(x)
-        kinds = (np.int64, np.int64, np.float64 if score_type == "double" else np.int64)
-        return pa.table({name: np.concatenate(x or [np.empty(0)]).astype(kind) for name, x, kind in zip(("query_id", "vec_id", "score"), out, kinds)})
-
-    best = stored.groupBy("b", "q").cogroup(asked.groupBy("b", "q")).applyInArrow(search, f"query_id long, vec_id long, score {score_type}")
+    stored = vectors.select("id", "v", deal(blocks, 1).alias("b"), every(query_blocks).alias("q"), F.lit(0).alias("asked"))
+    asked = vectors.where(is_query).select("id", "v", every(blocks).alias("b"), deal(query_blocks, 2).alias("q"), F.lit(1).alias("asked"))
+    kinds = {"query_id": np.int64, "vec_id": np.int64, "score": np.float64 if score_type == "double" else np.int64}
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, ids, held, find = None, [], [], None
+        for now, asking, some, v in runs(batches):
+            if now != group:
+                group, ids, held, find = now, [], [], None
+            if not asking:
+                ids.append(some)
+                held.append(v)
+            elif ids:
+                if find is None:
+                    known, find = np.concatenate(ids), index(np.concatenate(held))
+                    held.clear()
+                at = np.minimum(np.searchsorted(known, some), len(known) - 1)
+                found = list(find(v, k, np.where(known[at] == some, at, -1)))
+                columns = np.repeat(some, [len(x) for x, _ in found]), known[np.concatenate([x for x, _ in found])], np.concatenate([x for _, x in found])
+                yield pa.RecordBatch.from_pydict({name: x.astype(kind) for (name, kind), x in zip(kinds.items(), columns)})
+
+    dealt = stored.unionByName(asked).repartition("b", "q").sortWithinPartitions("b", "q", "asked", "id")
+    best = dealt.mapInArrow(search, f"query_id long, vec_id long, score {score_type}")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
