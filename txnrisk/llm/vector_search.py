@@ -54,9 +54,11 @@ def search_blocks(vectors: DataFrame, is_query: Column, k: int, index: Callable[
     count = vectors.agg(F.count("*").alias("n"), F.sum(is_query.cast("long")).alias("q")).first()
     blocks, query_blocks = -(-count.n // block) or 1, -(-(count.q or 0) // query_block) or 1
     deal = lambda n, seed: F.pmod(F.xxhash64(F.lit(seed), F.col("id")), F.lit(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    stored = vectors.select("id", "v", deal(blocks, 1).alias("b"), every(query_blocks).alias("q"), F.lit(0).alias("asked"))
-    asked = vectors.where(is_query).select("id", "v", every(blocks).alias("b"), deal(query_blocks, 2).alias("q"), F.lit(1).alias("asked"))
+    every = lambda n, place: F.transform(F.sequence(F.lit(0), F.lit(n - 1)), place)
+    place = lambda b, q, asked: F.struct(b.alias("b"), q.alias("q"), F.lit(asked).alias("asked"))
+    stored = every(query_blocks, lambda q: place(deal(blocks, 1), q, 0))
+    asked = F.when(is_query, every(blocks, lambda b: place(b, deal(query_blocks, 2), 1)))
+    dealt = vectors.withColumn("place", F.explode(F.concat(stored, F.coalesce(asked, F.array())))).select("id", "v", "place.*")
     kinds = {"query_id": np.int64, "vec_id": np.int64, "score": np.float64 if score_type == "double" else np.int64}
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,8 +78,8 @@ def search_blocks(vectors: DataFrame, is_query: Column, k: int, index: Callable[
                 columns = np.repeat(some, [len(x) for x, _ in found]), known[np.concatenate([x for x, _ in found])], np.concatenate([x for _, x in found])
                 yield pa.RecordBatch.from_pydict({name: x.astype(kind) for (name, kind), x in zip(kinds.items(), columns)})
 
-    dealt = stored.unionByName(asked).repartition("b", "q").sortWithinPartitions("b", "q", "asked", "id")
-    best = dealt.mapInArrow(search, f"query_id long, vec_id long, score {score_type}")
+    grouped = dealt.repartition("b", "q").sortWithinPartitions("b", "q", "asked", "id")
+    best = grouped.mapInArrow(search, f"query_id long, vec_id long, score {score_type}")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
