@@ -28,11 +28,19 @@ from txnrisk.session import new_work_dir
 BATCH = 500
 
 
+def _located(spark: SparkSession, folder: str) -> str:
+    """The folder with its file system, as Spark finds it: a path without a
+    scheme lies in the cluster's default file system."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return system.makeQualified(path).toString()
+
+
 def _store(folder: str) -> tuple[fs.FileSystem, str]:
     """The file system of a folder and its path there; local and mounted
     folders are read through a memory map."""
-    if "://" not in folder and not folder.startswith("file:"):
-        return fs.LocalFileSystem(use_mmap=True), folder
+    if folder.startswith("file:"):
+        return fs.LocalFileSystem(use_mmap=True), "/" + folder.removeprefix("file:").lstrip("/")
     system, path = fs.FileSystem.from_uri(folder)
     return (fs.LocalFileSystem(use_mmap=True) if isinstance(system, fs.LocalFileSystem) else system), path
 
@@ -47,6 +55,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     set without shards.
     """
     spark = docs.sparkSession
+    folder = _located(spark, folder)
     count = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
     system, path = _store(folder)
     system.create_dir(path, recursive=True)
@@ -94,6 +103,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per document: its id, the number of ids before it in the whole
     data set, and its ids as little-endian unsigned 32-bit integers."""
+    folder = _located(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = _store(folder)
