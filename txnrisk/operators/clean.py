@@ -107,11 +107,3 @@ def clean_transactions(
         *[c for c in (f.name for f in schema.TRANSACTIONS.fields) if c != "is_fraud"],
         F.coalesce(F.col("is_fraud"), F.lit(False)).alias("is_fraud"),
     )
-
-
-def clean_tables(raw, as_of: dt.date = schema.DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """``(vehicles, merchants, transactions)`` as the load writes them."""
-    v = clean_vehicles(raw.vehicles, as_of)
-    m = clean_merchants(raw.merchants)
-    t = clean_transactions(raw.txns, v, m)
-    return v, m, t

@@ -154,21 +154,6 @@ def check_domain(raw) -> DataFrame:
     return _union(frames).distinct()
 
 
-def check_width(raw) -> DataFrame:
-    frames = []
-    for table, df in _tables(raw).items():
-        key = REQUIRED[table][0]
-        frames.append(
-            df.where(F.length(key) > schema.KEY_WIDTHS[key]).select(
-                F.lit(table).alias("table_name"),
-                F.col(key).alias("row_key"),
-                F.lit("width").alias("rule"),
-                F.lit(key).alias("column_name"),
-            )
-        )
-    return _union(frames)
-
-
 def _row_rules(table: str, as_of: dt.date) -> list[tuple[str, str, Column]]:
     """``(rule, column, failing condition)`` of every rule a single row can break."""
     key, cols = REQUIRED[table]

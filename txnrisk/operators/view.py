@@ -37,27 +37,8 @@ def enrich(transactions: DataFrame, merchants: DataFrame, keep: Sequence[str] =
         "is_fraud",
         *keep,
     )
-    joined = t.join(m, "merchant_id", "inner")
-    return joined.select(
-        "txn_id",
-        "txn_ts",
-        "vehicle_id",
-        "merchant_id",
-        "merchant_name",
-        "category",
-        "channel",
-        "amount",
-        "t_lat",
-        "t_lon",
-        "m_lat",
-        "m_lon",
-        fx.txn_hour("txn_ts").alias("hour"),
-        fx.txn_dow("txn_ts").alias("dow"),
-        fx.log_amount("amount").alias("log_amount"),
-        fx.geo_delta("t_lat", "t_lon", "m_lat", "m_lon").alias("geo_delta"),
-        "is_fraud",
-        *keep,
-    )
+    derived = fx.add_basic_features(fx.add_time_features(t.join(m, "merchant_id", "inner")))
+    return derived.select(*schema.FEATURE_VIEW_COLUMNS, *keep)
 
 
 def publish(spark: SparkSession, view: DataFrame, name: str = schema.FEATURE_VIEW_NAME) -> DataFrame:
