@@ -67,3 +67,9 @@ def test_amount_quantiles_stay_within_their_rank_error(spark):
             below = sum(x < found[category][name] for x in values)
             upto = sum(x <= found[category][name] for x in values)
             assert below - 1 <= share * len(values) <= upto + 1
+
+
+def test_monitoring_jobs_read_the_store(spark, store_root):
+    folder = data_dir("sf0.001")
+    for job in (monitoring.review_queue, monitoring.daily_spend):
+        assert job(spark, folder, store_root=store_root).collect() == job(spark, folder).collect()
