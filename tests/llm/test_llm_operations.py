@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.llm import chunk_dedup, collision_search, language_id, metric_tree, mixing, ngram_join, packing, suffix_dedup, token_counts, token_files
 from txnrisk.llm.encoding import TextEncoder, tokenizer_path
-from txnrisk.llm.suffix_groups import suffix_array
+from txnrisk.llm.suffix_groups import sorted_suffixes, suffix_array
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, page string, copies_ int"
 WORDS = [a + b for a in ("ka", "mo", "ri", "tu", "shé") for b in ("lan", "dor", "vit", "s", "nem")]
@@ -151,6 +151,15 @@ def test_suffixes_in_order():
         assert suffix_array(text) == sorted(range(len(text)), key=lambda i: text[i:])
 
 
+def test_suffixes_in_order_of_their_first_symbols():
+    draw = random.Random(5)
+    text = [draw.randint(1, 2) for _ in range(3_000)]
+    order, new = sorted_suffixes(np.array(text), 11)
+    starts = [text[i : i + 11] for i in order]
+    assert sorted(order) == list(range(3_000)) and starts == sorted(starts)
+    assert new.tolist() == [True, *(a != b for a, b in zip(starts, starts[1:]))]
+
+
 def test_repeated_strings_against_brute_force(docs, empty, monkeypatch):
     first, expected = {}, {}
     for i, text, *_ in corpus():

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.llm.passages import SLICE, SubstringHashes, batches_of_text, exchange_size, packed, placed_texts, unpacked
-from txnrisk.llm.suffix_groups import suffix_array
+from txnrisk.llm.suffix_groups import sorted_suffixes
 from txnrisk.llm.tables import given, read_table, saved
 
 LENGTH = 50
@@ -143,29 +143,17 @@ def comparable_parts(group: list[dict], length: int) -> list[dict]:
 def earlier_windows(found: list[tuple[int, bytes]], length: int) -> Iterator[tuple[int, int]]:
     """(piece, window) of every window that also stands in a piece of a
     document with a smaller id.  ``found`` has each piece's document and bytes."""
-    text = bytes([GAP]).join(x for _, x in found) + bytes([GAP])
-    symbols = [0 if x == GAP else x + 1 for x in text]
-    symbols = [x + 1 for x in symbols[:-1]] + [0]
-    owner = np.repeat(np.arange(len(found)), [len(x) + 1 for _, x in found]).tolist()
-    starts = np.concatenate([[0], np.cumsum([len(x) + 1 for _, x in found])]).tolist()
-    run: list[int] = []
-    last = b""
-
-    def repeated(run: list[int]) -> Iterator[tuple[int, int]]:
-        if len(run) > 1:
-            first = min(found[owner[i]][0] for i in run)
-            for i in run:
-                if found[owner[i]][0] > first:
-                    yield owner[i], i - starts[owner[i]]
-
-    for i in suffix_array(symbols):
-        if i + length < starts[owner[i] + 1]:
-            window = text[i : i + length]
-            if window != last:
-                yield from repeated(run)
-                run, last = [], window
-            run.append(i)
-    yield from repeated(run)
+    text = np.frombuffer(b"".join(x + bytes([GAP]) for _, x in found), np.uint8)
+    ends = np.cumsum([len(x) + 1 for _, x in found])
+    order, new = sorted_suffixes(text, length)
+    piece = np.searchsorted(ends, order, "right")
+    doc = np.array([x for x, _ in found], np.int64)[piece]
+    # A window over a gap equals no window within a piece.
+    first = np.minimum.reduceat(doc, np.flatnonzero(new))[np.cumsum(new) - 1]
+    repeated = (doc > first) & (order + length < ends[piece])
+    piece, at = piece[repeated], order[repeated]
+    starts = np.concatenate([[0], ends])
+    return zip(piece.tolist(), (at - starts[piece]).tolist())
 
 
 def drop_repeated_strings(docs: DataFrame, length: int = LENGTH, as_text: bool = False, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -1,76 +1,31 @@
-"""Suffix sorting in linear time by groups, without recursion or renaming.
-
-Suffixes are first put into groups by their longest prefix that is a Lyndon
-word.  Groups are processed from the largest down.  Every suffix of a group
-points to the nearest suffix before it in a smaller group; those pointed to
-continue with the group's word, so they leave their own group for a new one
-just above it, the ones pointed to more often higher.  When all groups have
-been processed, one pass from the smallest suffix up emits the order within
-the groups along the same pointers.
+"""Suffix sorting by doubling: suffixes sorted by some first symbols are sorted
+by twice as many when each is compared with the rank of the suffix that starts
+where its sorted part ends.  Every step is one sort of numbers.
 """
 
 from __future__ import annotations
 
+import numpy as np
 
-def suffix_array(text: list[int]) -> list[int]:
-    """Starts of all suffixes in ascending order.  The last symbol has to be
-    smaller than all others."""
-    n = len(text)
-    if n < 2:
-        return list(range(n))
-    order = sorted(range(n), key=text.__getitem__)  # grouped; a group is a stretch of this list
-    place, group, size = [0] * n, [0] * n, [0] * n  # of a suffix; of a suffix; of a group, by its start
-    start = 0
-    for at, i in enumerate(order):
-        if text[i] != text[order[start]]:
-            start = at
-        place[i], group[i] = at, start
-        size[start] += 1
 
-    before = [-1] * n
-    end = n
-    while end > 0:
-        low = group[order[end - 1]]
-        members = sorted(order[low:end])
-        votes: dict[int, int] = {}
-        for i in members:
-            j = i - 1
-            while j >= 0 and group[j] >= low:
-                j = before[j]
-            before[i] = j
-            if j >= 0:
-                votes[j] = votes.get(j, 0) + 1
-        by_votes: dict[int, dict[int, list[int]]] = {}
-        for j, n_votes in votes.items():
-            by_votes.setdefault(n_votes, {}).setdefault(group[j], []).append(j)
-        for n_votes in sorted(by_votes, reverse=True):
-            for old, moving in by_votes[n_votes].items():
-                # The group may have shrunk; its start never moves.
-                if len(moving) == size[old]:
-                    continue
-                new = old + size[old] - len(moving)
-                for at, j in enumerate(moving, new):
-                    other, hole = order[at], place[j]
-                    order[at], order[hole] = j, other
-                    place[j], place[other] = at, hole
-                size[old] -= len(moving)
-                size[new] = len(moving)
-                for j in moving:
-                    group[j] = new
-        end = low
+def sorted_suffixes(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts of all suffixes in the order of their first ``depth`` symbols, and
+    True where a suffix differs in these from the one before it."""
+    n, reach = len(text), 1
+    rank = np.unique(text, return_inverse=True)[1].astype(np.int64)
+    order = np.argsort(rank, kind="stable")
+    new = np.diff(rank[order], prepend=-1) > 0
+    while reach < depth and not new.all():
+        step = min(reach, depth - reach)
+        key = rank * (n + 1)
+        key[:-step] += rank[step:] + 1  # the end of the text comes first
+        order = np.argsort(key)
+        new = np.diff(key[order], prepend=-1) > 0
+        rank[order] = np.cumsum(new) - 1
+        reach += step
+    return order, new
 
-    out = [-1] * n
-    out[0] = n - 1
-    following = group[:]  # by group start: the next free place of the group
-    free = {g: g for g in following}
-    placed = bytearray(n)
-    placed[n - 1] = 1
-    for at in range(n):
-        j = out[at] - 1
-        while j >= 0 and not placed[j]:
-            g = group[j]
-            out[free[g]] = j
-            free[g] += 1
-            placed[j] = 1
-            j = before[j]
-    return out
+
+def suffix_array(text: list[int]) -> list[int]:
+    """Starts of all suffixes in ascending order."""
+    return sorted_suffixes(np.array(text, np.int64), len(text))[0].tolist()
