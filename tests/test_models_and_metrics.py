@@ -2,6 +2,7 @@
 
 import math
 import os
+import pickle
 import tempfile
 
 import numpy as np
@@ -13,8 +14,10 @@ from conftest import data_dir
 from txnrisk.operators import metrics, preprocess, split
 from txnrisk.operators.models import (
     BalancedLogisticRegression,
+    Block,
     GradientDescentLogisticRegression,
     MLlibBalancedLogisticRegression,
+    _blocks,
     coefficients,
     newton_minimum,
 )
@@ -206,6 +209,22 @@ def test_balanced_model_reaches_the_optimum(spark):
     assert w2 + [b2] == pytest.approx(expected.tolist(), abs=1e-4)
 
 
+def test_blocks_are_small_and_multiply_like_the_rows(spark):
+    rng = np.random.default_rng(8)
+    n = 4_000
+    X = np.hstack([rng.normal(size=(n, 2)), rng.integers(0, 24, (n, 1)), np.eye(7)[rng.integers(0, 7, n)], np.ones((n, 1))])
+    y, w, r = rng.integers(0, 2, n).astype(float), rng.normal(size=11), rng.normal(size=n)
+    block = Block(X, y)
+    assert (block.rows() == X).all() and (block.labels == y).all()
+    assert block.dot(w) == pytest.approx(X @ w) and block.weighted_sum(r) == pytest.approx(r @ X)
+    assert len(pickle.dumps(block)) < X.nbytes / 3
+    # However many rows a task has, it holds no more than a block of them.
+    df = spark.createDataFrame([(x.tolist(), float(t)) for x, t in zip(X[:, :10], y)], "x array<double>, y double").coalesce(1)
+    blocks, count = _blocks(df, 300)
+    sizes = blocks.map(lambda x: len(pickle.loads(x).labels)).collect()
+    assert count == sum(sizes) == n and max(sizes) == 300
+
+
 def test_newton_stops_at_any_number_of_rows():
     rng = np.random.default_rng(5)
     level = rng.integers(0, 4, 20_000)
