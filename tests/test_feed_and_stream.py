@@ -174,6 +174,14 @@ def test_stream_survives_a_restart_and_matches_the_batch_append(spark):
     assert alerts.count() == scores.where("pred = 1").count()
 
 
+def test_waiting_files_share_a_batch(spark, folder):
+    landing, sizes = tempfile.mkdtemp(prefix="landing-"), []
+    FleetData.open(spark, folder).raw.txn_drops.repartition(5).write.mode("append").parquet(landing)
+    query = feed_stream.feed_source(spark, landing, "*.parquet").writeStream.trigger(availableNow=True)
+    query.foreachBatch(lambda rows, _: sizes.append(rows.count())).option("checkpointLocation", tempfile.mkdtemp(prefix="stream-")).start().awaitTermination()
+    assert sizes == [len(DROPS)]
+
+
 def test_replayed_batch_adds_nothing(spark, folder):
     work = tempfile.mkdtemp(prefix="store-")
     service = feed_stream.prepared_service(spark, folder, work)

@@ -37,9 +37,13 @@ from txnrisk.sources.store import FleetStore
 log = logging.getLogger(__name__)
 
 
-def feed_source(spark: SparkSession, folder: str, file_glob: str | None = None, files_per_batch: int = 1) -> DataFrame:
-    """A stream of feed lines from the Parquet files landing in ``folder``."""
-    reader = spark.readStream.schema(schema.TXN_DROPS).option("maxFilesPerTrigger", files_per_batch)
+def feed_source(spark: SparkSession, folder: str, file_glob: str | None = None, batch_bytes: int = 256 << 20) -> DataFrame:
+    """A stream of feed lines from the Parquet files landing in ``folder``.
+
+    A micro-batch takes waiting files up to ``batch_bytes``, and at least one:
+    each looks up its keys in all stored payments, so the number of micro-batches
+    should follow from the size of a backlog, not from its number of files."""
+    reader = spark.readStream.schema(schema.TXN_DROPS).option("maxBytesPerTrigger", batch_bytes)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(folder)
