@@ -248,3 +248,18 @@ def test_pipeline_handles_odd_rows(spark, tmp_path):
     result = corpus_pipeline.run(spark, str(tmp_path))
     left = {x.doc_id for x in result.select("doc_id").collect()}
     assert 3 not in left and 21 not in left
+
+
+def test_points_tell_large_unrelated_sets_apart():
+    """Only documents that may link send their text to a page, at any length."""
+    rng = np.random.default_rng(3)
+    sets = [np.unique(rng.integers(0, 1 << 63, n, dtype=np.uint64)) for n in (40, 45, 700, 5000, 5200, 6000, 20000)]
+    changed = np.unique(np.concatenate([sets[3][400:], rng.integers(0, 1 << 63, 100, dtype=np.uint64)]))
+    points = [ngram_join.point_of(x) for x in (*sets, changed)]
+    sides = np.zeros(8, int)
+    assert list(np.flatnonzero(ngram_join.with_near_points(ngram_join.aligned(points[3:]), sides[3:], 80))) == [0, 4]
+    # Between two sides, a document on the same side does not count.
+    sides[[4, 5]] = 1
+    assert not ngram_join.with_near_points(ngram_join.aligned(points[3:]), sides[3:], 80).any()
+    sides[7] = 1
+    assert list(np.flatnonzero(ngram_join.with_near_points(ngram_join.aligned(points[3:]), sides[3:], 80))) == [0, 4]

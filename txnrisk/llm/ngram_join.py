@@ -30,7 +30,8 @@ from txnrisk.llm.components import components
 from txnrisk.llm.passages import SLICE, SubstringHashes, batches_of_text, exchange_size, mixed, packed, unpacked
 from txnrisk.llm.tables import given, numbered, read_table, saved
 
-GROUPS = 64
+# A point has a group for every four n-grams, within these limits.
+GROUPS = (64, 4096)
 FANOUT = 32
 TAG_BITS = np.uint64(1023)
 # A part that more documents have than this says little by itself.
@@ -116,10 +117,10 @@ def part_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
 class CountTree:
     """An R-tree over count vectors, packed in order of set size."""
 
-    def __init__(self, sets: list[np.ndarray]):
-        """``sets`` in ascending order of size."""
-        sizes = np.array([len(x) for x in sets])
-        self.levels = [(count_vectors(sets), sizes, sizes)]
+    def __init__(self, points: np.ndarray):
+        """``points`` in ascending order of set size."""
+        sizes = points.sum(axis=1)
+        self.levels = [(points, sizes, sizes)]
         while len(self.levels[-1][0]) > FANOUT:
             top, low, high = self.levels[-1]
             cuts = np.arange(0, len(top), FANOUT)
@@ -139,8 +140,38 @@ class CountTree:
         return found
 
 
-def count_vectors(sets: list[np.ndarray]) -> np.ndarray:
-    return np.stack([np.bincount((x % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS) for x in sets])
+def point_of(hashes: np.ndarray) -> np.ndarray:
+    """A set's number of n-grams in each group.  Larger sets have more groups, as
+    the counts of few groups are much alike in all of them."""
+    groups = min(max(1 << (len(hashes) // 4).bit_length(), GROUPS[0]), GROUPS[1])
+    return np.bincount((hashes % np.uint64(groups)).astype(np.int64), minlength=groups).astype("<u4")
+
+
+def aligned(points: list[np.ndarray]) -> np.ndarray:
+    """Points side by side; groups are joined until all have as many as the
+    coarsest."""
+    groups = min(len(x) for x in points)
+    return np.stack([x.reshape(-1, groups).sum(axis=0, dtype=np.int64) for x in points])
+
+
+def with_near_points(points: np.ndarray, side: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets have another one that their points allow a link with; with
+    two sides, one on the other side."""
+    order = np.argsort(points.sum(axis=1), kind="stable")
+    points, side = points[order], side[order]
+    split = side.min() < side.max()
+    inner = np.flatnonzero(side == side.max())
+    tree, found = CountTree(points[inner]), np.zeros(len(points), bool)
+    for i in np.flatnonzero(side == side.min()):
+        # Within one side, what a set already found is near to finds it in turn.
+        if not found[i]:
+            near = inner[tree.search(points[i], int(points[i].sum()), percent)]
+            near = near[near != i]
+            found[near] = True
+            found[i] = len(near) > 0
+    out = np.empty(len(points), bool)
+    out[order] = found
+    return out
 
 
 def connecting_links(ids: np.ndarray, sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -153,7 +184,8 @@ def connecting_links(ids: np.ndarray, sets: list[np.ndarray], side: np.ndarray,
     ids, sets, side = ids[order], [sets[i] for i in order], side[order]
     split = len(np.unique(side)) > 1
     inner = np.flatnonzero(side == side.max())
-    tree, points = CountTree([sets[i] for i in inner]), count_vectors(sets)
+    points = aligned([point_of(x) for x in sets])
+    tree = CountTree(points[inner])
     group, links = np.arange(len(ids)), []
     for i in np.flatnonzero(side == side.min()) if split else range(len(ids)):
         near = inner[tree.search(points[i], len(sets[i]), percent)]
@@ -187,7 +219,7 @@ def join_ngrams(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
                 sets = [shingles(x, words) for x in held]
                 digest = [np.array([mixed(x).sum(), mixed(~x).sum()], np.uint64).tobytes() for x in sets]
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc"].slice(at, len(held)), pa.array([len(x) for x in sets], pa.int64()), pa.array(digest, pa.binary()), pa.array([part_keys(x, percent).tobytes() for x in sets], pa.binary()), pa.array([x.astype("<u4").tobytes() for x in count_vectors(sets)], pa.binary())],
+                    [batch["doc"].slice(at, len(held)), pa.array([len(x) for x in sets], pa.int64()), pa.array(digest, pa.binary()), pa.array([part_keys(x, percent).tobytes() for x in sets], pa.binary()), pa.array([point_of(x).tobytes() for x in sets], pa.binary())],
                     ["doc", "n", "digest", "keys", "counts"],
                 )
 
@@ -234,9 +266,9 @@ def join_ngrams(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The pairs whose points allow a link."""
         for batch in batches:
-            one, other = (np.frombuffer(b"".join(batch[x].to_pylist()), "<u4").reshape(-1, GROUPS).astype(np.int64) for x in ("one", "other"))
-            may = np.minimum(one, other).sum(axis=1) * (100 + percent) >= percent * (one.sum(axis=1) + other.sum(axis=1))
-            yield batch.select(["a", "b"]).filter(pa.array(may))
+            both = (aligned([np.frombuffer(x, "<u4") for x in pair]) for pair in zip(batch["one"].to_pylist(), batch["other"].to_pylist()))
+            may = [bool(x.min(axis=0).sum() * (100 + percent) >= percent * x.sum()) for x in both]
+            yield batch.select(["a", "b"]).filter(pa.array(may, pa.bool_()))
 
     points = distinct.select("doc", "counts")
     pairs = met.where("not crowded").select("a", "b").distinct()
@@ -272,10 +304,22 @@ def join_ngrams(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
         a, b = zip(*links) if links else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    # Both sides grow with the corpus, so neither is broadcast at any size.
+    def promising(table: pa.Table) -> pa.Table:
+        """The documents of a page whose points allow a link in it."""
+        table = table.sort_by("page")
+        page, side = table["page"].to_numpy(), table["side"].to_numpy()
+        counts = [np.frombuffer(x, "<u4") for x in table["counts"].to_pylist()]
+        cuts = np.concatenate([np.flatnonzero(np.concatenate([[True], page[1:] != page[:-1]])), [len(page)]])
+        may = np.concatenate([with_near_points(aligned(counts[a:b]), side[a:b], percent) for a, b in zip(cuts, cuts[1:])])
+        return table.drop_columns("counts").filter(pa.array(may))
+
+    # A page is first searched by points alone, as these are far smaller than
+    # texts; only documents that may link in it send their text there.
     # A task's work follows the pairs in it, not its bytes, so small partitions are not merged into few tasks.
     cell = ["large", "task", "i", "j"]
-    links = dealt.join(texts.hint("merge"), "doc").repartition(places, *cell).groupBy(*cell).applyInArrow(link, "a long, b long")
+    placed = dealt.join(points.hint("merge"), "doc").repartition(places, *cell).groupBy(*cell)
+    dealt = saved(placed.applyInArrow(promising, dealt.schema).distinct(), "ngram-cells")
+    links = dealt.join(texts, "doc").repartition(places, *cell).groupBy(*cell).applyInArrow(link, "a long, b long")
     linked = components(links).select(F.col("node").alias("first"), "component")
     result = classes.join(linked, "first", "left")
     result = result.withColumn("component_id", F.coalesce("component", "first"))
