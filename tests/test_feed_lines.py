@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from txnrisk import schema
 from txnrisk.functions import parsing
+from txnrisk.operators.feed import parse_lines
 from txnrisk.plans import feed
 from txnrisk.plans.context import FleetData
 from txnrisk.sources import csv
@@ -51,3 +52,10 @@ def test_csv_keeps_ids_as_they_are(spark, tmp_path):
     path = str(tmp_path / "out")
     csv.write_transactions_csv(spark.createDataFrame(rows, schema.TRANSACTIONS), path)
     assert sorted(x.txn_id for x in csv.read_transactions_csv(spark, path).collect()) == sorted(ids)
+
+
+def test_each_field_is_parsed_once(spark):
+    data = FleetData.open(spark, write_folder(spark, drops=[line(2)]))
+    plan = parse_lines(data.raw.txn_drops)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(parsing.TIMESTAMP_TEXT) == 1
+    assert plan.count(parsing.BOOLEAN_TEXT) == 1
