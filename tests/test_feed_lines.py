@@ -59,3 +59,19 @@ def test_each_field_is_parsed_once(spark):
     plan = parse_lines(data.raw.txn_drops)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count(parsing.TIMESTAMP_TEXT) == 1
     assert plan.count(parsing.BOOLEAN_TEXT) == 1
+
+
+def test_a_delivery_searches_stored_payments_once(spark, tmp_path):
+    data = FleetData.open(spark, write_folder(spark, drops=[line(2), line(3, "T000001"), line(4, "T100002")]))
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    known = spark.createDataFrame(data.raw.txns.select("txn_id").rdd.map(counted), "txn_id string")
+    store = FleetStore(spark, str(tmp_path / "store"))
+    assert feed.FeedIngestor(store, data.vehicles, data.merchants, known).ingest(data.raw.txn_drops).count() == 1
+    reasons = {x.line_no: x.reason for x in store.read("feed_quarantine", feed.FEED_QUARANTINE).collect()}
+    assert reasons == {3: "exists", 4: "conflict"}
+    assert read.value == data.raw.txns.count()
