@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from txnrisk.operators import metrics, preprocess, split
 from txnrisk.operators.models import (
+    EPS,
     BalancedLogisticRegression,
     Block,
     GradientDescentLogisticRegression,
     MLlibBalancedLogisticRegression,
     _blocks,
     coefficients,
+    log_sum,
     newton_minimum,
+    sigmoid_in_place,
 )
 from txnrisk.plans import training
 
@@ -225,6 +228,17 @@ def test_blocks_are_small_and_multiply_like_the_rows(spark):
     assert count == sum(sizes) == n and max(sizes) == 300
 
 
+def test_a_pass_takes_few_logarithms_and_no_new_arrays(monkeypatch):
+    x, taken, log = np.append(np.full(1600, EPS), np.linspace(EPS, 1.0, 1607)), [], np.log
+    expected = log(x).sum()
+    monkeypatch.setattr(np, "log", lambda v: taken.append(len(v)) or log(v))
+    assert log_sum(x) == pytest.approx(expected, rel=1e-13)
+    assert sum(taken) < len(x) / 10
+    z = np.array([-30.0, 0.0, 2.0])
+    expected = 1 / (1 + np.exp(-z))
+    assert sigmoid_in_place(z) is z and (z == expected).all()
+
+
 def test_newton_stops_at_any_number_of_rows():
     rng = np.random.default_rng(5)
     level = rng.integers(0, 4, 20_000)
