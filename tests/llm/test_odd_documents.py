@@ -4,6 +4,7 @@ earlier documents have apart.  All rows are made up for the tests."""
 import os
 import random
 import sys
+import time
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from test_llm_operations import words
 
 from txnrisk.llm import chunk_dedup, collision_search, metric_tree, mixing, ngram_join, suffix_dedup, token_files, vector_search
 from txnrisk.llm.encoding import tokenizer_path
+from txnrisk.llm.tables import saved
 
 
 @pytest.fixture(scope="module")
@@ -89,3 +91,18 @@ def test_vector_search_over_several_blocks(spark, index, kind):
         assert kind == "double" or [i for i, _ in rows] == best
     assert right >= 0.9 * 20 * len(found)
     assert find(table.where("id < 0")).count() == 0 and find(table.where("id = 0")).count() == 0
+
+
+def test_saved_tables_leave_no_shuffle_files(spark):
+    def shuffled():
+        found = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {x for x in found.mkString("\n").splitlines() if "/shuffle_" in x}
+
+    before = shuffled()
+    numbers = saved(spark.range(1000).repartition(3, "id"), "numbers")
+    for _ in range(20):  # Spark removes them in the background
+        if not shuffled() - before:
+            break
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert numbers.count() == 1000
