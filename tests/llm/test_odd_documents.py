@@ -14,6 +14,7 @@ from test_llm_operations import words
 from txnrisk.llm import chunk_dedup, collision_search, metric_tree, mixing, ngram_join, suffix_dedup, token_files, vector_search
 from txnrisk.llm.encoding import tokenizer_path
 from txnrisk.llm.tables import saved
+from txnrisk.session import shared_dir
 
 
 @pytest.fixture(scope="module")
@@ -106,3 +107,13 @@ def test_saved_tables_leave_no_shuffle_files(spark):
         time.sleep(0.1)
     assert not shuffled() - before
     assert numbers.count() == 1000
+
+
+def test_near_copies_leave_only_what_their_result_reads(spark):
+    docs = spark.createDataFrame([(i, words(60, i // 2) + " end" * (i % 2)) for i in range(20)], "doc_id long, text string")
+    folder = os.path.join(shared_dir(spark).removeprefix("file:"), "txnrisk")
+    before = set(os.listdir(folder)) if os.path.exists(folder) else set()
+    found = ngram_join.join_ngrams(docs)
+    left = {x.rsplit("-", 1)[0] for x in set(os.listdir(folder)) - before}
+    assert left == {"ngram-classes", "ngram-cells", "components"}
+    assert {x.doc_id: x.component_id for x in found.collect()} == {i: i // 2 * 2 for i in range(20)}

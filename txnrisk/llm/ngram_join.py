@@ -28,7 +28,7 @@ from xxhash import xxh3_64_intdigest
 
 from txnrisk.llm.components import components
 from txnrisk.llm.passages import SLICE, SubstringHashes, batches_of_text, exchange_size, mixed, packed, unpacked
-from txnrisk.llm.tables import given, numbered, read_table, saved
+from txnrisk.llm.tables import WorkingTables, given, numbered, read_table, saved
 
 # A point has a group for every four n-grams, within these limits.
 GROUPS = (64, 4096)
@@ -210,7 +210,7 @@ def join_ngrams(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
     returned each, with the component of any of them.  Rows without an id are
     taken for one with the smallest id; their component may be null.
     """
-    places = exchange_size(docs)
+    places, working = exchange_size(docs), WorkingTables()
     texts = docs.select(numbered(id_col).alias("doc"), F.col(text_col).alias("text"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,7 +223,7 @@ def join_ngrams(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
                     ["doc", "n", "digest", "keys", "counts"],
                 )
 
-    sets = saved(texts.mapInArrow(describe, "doc long, n long, digest binary, keys binary, counts binary"), "ngram-sets")
+    sets = working.saved(texts.mapInArrow(describe, "doc long, n long, digest binary, keys binary, counts binary"), "ngram-sets")
     classes = sets.where("n > 0").groupBy("digest", "n").agg(F.min("doc").alias("first"))
     classes = saved(sets.select("doc", "n", "digest").join(classes, ["digest", "n"], "left").select("doc", "n", F.coalesce("first", "doc").alias("first")), "ngram-classes")
     distinct = sets.join(classes.where("n > 0 and doc = first").select("doc").distinct(), "doc", "left_semi")
@@ -250,7 +250,7 @@ def join_ngrams(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
         return pa.table({"a": a, "b": b, "crowded": np.arange(len(a)) >= len(pairs[0])})
 
     asked = distinct.select("doc", "keys").mapInArrow(ask, "part int, key binary, doc binary")
-    met = saved(asked.groupBy("part").applyInArrow(meet, "a long, b long, crowded boolean"), "ngram-parts")
+    met = working.saved(asked.groupBy("part").applyInArrow(meet, "a long, b long, crowded boolean"), "ngram-parts")
     crowded = met.where("crowded").select(F.col("a").alias("doc"), F.col("b").alias("key"), F.col("b").bitwiseAND(int(TAG_BITS)).alias("tag"))
     tags = list(itertools.takewhile(lambda t: _class_start(t, percent) < 1 << 31, range(int(TAG_BITS))))
     equal = F.get(F.array(*[F.lit(split_of(t, percent)[1]) for t in tags]), F.col("tag").cast("int"))
@@ -259,7 +259,7 @@ def join_ngrams(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
     common = crowded.groupBy("key").agg(F.count("*").alias("docs"))
     rank = F.row_number().over(Window.partitionBy("doc", "tag").orderBy(F.desc("docs"), "key"))
     ranked = crowded.join(common, "key").withColumn("rank", rank)
-    crowded = saved(ranked.where(F.col("rank") >= equal).select("doc", "key"), "ngram-crowds")
+    crowded = working.saved(ranked.where(F.col("rank") >= equal).select("doc", "key"), "ngram-crowds")
     first = crowded.groupBy("key").agg(F.min("doc").alias("b"))
     more = crowded.join(first, "key").select(F.col("doc").alias("a"), "b")
 
@@ -319,6 +319,7 @@ def join_ngrams(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str
     cell = ["large", "task", "i", "j"]
     placed = dealt.join(points.hint("merge"), "doc").repartition(places, *cell).groupBy(*cell)
     dealt = saved(placed.applyInArrow(promising, dealt.schema).distinct(), "ngram-cells")
+    working.remove()
     links = dealt.join(texts, "doc").repartition(places, *cell).groupBy(*cell).applyInArrow(link, "a long, b long")
     linked = components(links).select(F.col("node").alias("first"), "component")
     result = classes.join(linked, "first", "left")
