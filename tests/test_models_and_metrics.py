@@ -156,6 +156,26 @@ def test_split_counts_are_exact_and_independent_of_partitioning(spark):
     assert a.select("txn_id", "split").exceptAll(other_seed.select("txn_id", "split")).count() > 0
 
 
+@pytest.mark.parametrize("bits", [1, 12])
+def test_split_computes_its_rows_once(spark, monkeypatch, bits):
+    monkeypatch.setattr(split, "RANGE_BITS", bits)
+    computed = spark.sparkContext.accumulator(0)
+
+    def label(i):
+        computed.add(1)
+        return int(i % 5 == 0)
+
+    # Made-up rows: half of them share one key.
+    key = F.when(F.col("id") < 500, "same").otherwise(F.col("id").cast("string")).alias("txn_id")
+    frame = spark.range(1000).select("id", key, F.udf(label, "int")("id").alias("label"))
+    parts = split.stratified_split(frame, 0.25, 123)
+    for _ in range(2):
+        got = {r["label"]: r["count"] for r in parts.where("split = 'train'").groupBy("label").count().collect()}
+        assert got == {0: 600, 1: 150}
+    assert parts.where("split = 'train'").select("id").exceptAll(parts.where("split = 'train'").select("id")).count() == 0
+    assert parts.count() == 1000 and computed.value == 1000
+
+
 def test_split_buckets_give_the_same_counts(spark, monkeypatch):
     from txnrisk.operators import ranking
 
