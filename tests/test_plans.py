@@ -9,6 +9,8 @@ import pytest
 from conftest import data_dir
 from txnrisk.operators import ranking
 from txnrisk.plans import analysis, evaluation, load, monitoring
+from txnrisk.plans.context import FleetData
+from txnrisk.sources.store import FleetStore
 
 
 def _plan(df) -> str:
@@ -73,3 +75,16 @@ def test_monitoring_jobs_read_the_store(spark, store_root):
     folder = data_dir("sf0.001")
     for job in (monitoring.review_queue, monitoring.daily_spend):
         assert job(spark, folder, store_root=store_root).collect() == job(spark, folder).collect()
+
+
+def test_quarantine_shuffles_no_whole_payments(spark, tmp_path):
+    data = FleetData.open(spark, data_dir("sf0.01"))
+    change = load.replace_tables(FleetStore(spark, str(tmp_path)), data.vehicles, data.merchants, data.transactions)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # The keys of the loaded payments are more than this, those of the others less.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", 100_000)
+    try:
+        plan = _plan(load.quarantine_rows(data.with_clean(change.read)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin [txn_id" in plan and "SortMergeJoin [txn_id" not in plan

@@ -354,9 +354,12 @@ def quarantine_rows(data: FleetData) -> DataFrame:
         ("merchants", data.raw.merchants, "merchant_id", data.merchants),
         ("txns", data.raw.txns, "txn_id", data.transactions),
     ):
-        rows = df.join(loaded.select(key), key, "left_anti").withColumn("raw_row", F.to_json(F.struct(*df.columns)))
-        repeated = df.groupBy(key).agg((F.count(F.lit(1)) > 1).alias("key_repeats"))
-        rows = rows.join(repeated, key, "left")
+        # Few keys are not loaded as a rule: they are found by keys alone, so that
+        # whole rows need no shuffle.  A null key is none, and repeats none.
+        repeated = df.where(F.col(key).isNotNull()).groupBy(key).agg((F.count(F.lit(1)) > 1).alias("key_repeats"))
+        rejected = written(repeated.join(loaded.select(key), key, "left_anti"), "rejected-keys")
+        unnamed = df.where(F.col(key).isNull()).withColumn("key_repeats", F.lit(None).cast("boolean"))
+        rows = df.join(rejected, key).unionByName(unnamed).withColumn("raw_row", F.to_json(F.struct(*df.columns)))
         rules = [*quality.broken_rules(table, data.as_of), F.when(F.col("key_repeats"), F.lit("primary_key"))]
         if table == "txns":
             for ref, registry in registries.items():
