@@ -211,3 +211,10 @@ def test_files_in_any_order_give_the_same_result(spark, folder):
 
 def test_feed_schema_covers_payment_fields():
     assert feed.PAYMENT_COLUMNS == [f.name for f in schema.TRANSACTIONS.fields]
+
+
+def test_payments_just_loaded_are_searched_once(spark, tmp_path):
+    service = feed_stream.prepared_service(spark, data_dir("sf0.001"), str(tmp_path / "store"))
+    assert service.ingestor.known_folders == service.store.version().tables["transactions"]
+    again = feed_stream.prepared_service(spark, data_dir("sf0.001"), str(tmp_path / "store"))
+    assert again.ingestor.known_folders == []

@@ -95,8 +95,8 @@ def refresh(data: FleetData, store: FleetStore, threshold: float = 0.5) -> None:
     """Bring a store up to date with the feed.  A second run on the same feed
     changes nothing.  A new store starts with the clean tables."""
     change = store.begin()
-    load_clean_tables(data, change)
-    ingestor = FeedIngestor(store, change.read("vehicles"), change.read("merchants"), known_keys=data.raw.txns)
+    loaded = load_clean_tables(data, change)
+    ingestor = FeedIngestor(store, change.read("vehicles"), change.read("merchants"), data.raw.txns, loaded)
     ingestor.stage(change, data.raw.txn_drops)
     score_stored(change, model_in_use(data, store), threshold)
     if (change.tables, change.marks) != (change.base.tables, change.base.marks):

@@ -57,11 +57,12 @@ class FeedStreamService:
     store: FleetStore
     model: scoring.LinearModel
     threshold: float = 0.5
+    loaded: list[str] = field(default_factory=list)  # stored payments that came from ``data``
     ingestor: FeedIngestor = field(init=False)
 
     def __post_init__(self) -> None:
         vehicles, merchants = self.store.read("vehicles"), self.store.read("merchants")
-        self.ingestor = FeedIngestor(self.store, vehicles, merchants, known_keys=self.data.raw.txns)
+        self.ingestor = FeedIngestor(self.store, vehicles, merchants, self.data.raw.txns, self.loaded)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """One micro-batch."""
@@ -121,10 +122,10 @@ def prepared_service(spark: SparkSession, data_dir: str, store_root: str, thresh
     data = FleetData.open(spark, data_dir)
     store = FleetStore(spark, store_root)
     change = store.begin()
-    load_clean_tables(data, change)
+    loaded = load_clean_tables(data, change)
     if change.tables != change.base.tables:
         change.commit()
-    return FeedStreamService(data, store, refresh.model_in_use(data, store), threshold)
+    return FeedStreamService(data, store, refresh.model_in_use(data, store), threshold, loaded)
 
 
 def run_feed_stream(spark: SparkSession, data_dir: str, work_dir: str, feed_folder: str | None = None,
